@@ -71,10 +71,7 @@ def read_tick_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     Each file is one ticker-day (at most a few thousand lines), so a file is
     read whole and split into numbered lines inside its task.
     """
-    files = (
-        spark.read.option("wholetext", "true").option("ignoreMissingFiles", "true")
-        .text(paths) if paths else None
-    )
+    files = spark.read.option("ignoreMissingFiles", "true").text(paths, wholetext=True) if paths else None
     if files is None:
         return spark.createDataFrame([], "path string, line_no int, line string")
     lines = files.select(
