@@ -130,9 +130,21 @@ def ticks_from_records(records: DataFrame, swap_sides: bool = False, dedupe: boo
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
-    """Rejected records, one per ``seq``: the four record columns and the ``reason``."""
+    """Rejected records, one per ``seq``: ``seq, partition_key, arrived_at, data, reason``."""
     rejected = classify_records(records).where(F.col("reason").isNotNull())
-    return distinct_records(rejected.select(*RECORD_COLUMNS, "reason"))
+    return distinct_records(rejected.select("seq", "partition_key", "arrived_at", "data", "reason"))
+
+
+def reject_summary(records: DataFrame) -> DataFrame:
+    """Rejected records per UTC arrival day and reason (each seq once), for feed monitoring.
+
+    Copies are collapsed by grouping on (day, reason, seq), which spreads a
+    hot day over tasks; the count is then finished with a partial/final
+    aggregation.
+    """
+    rejected = classify_records(records).where(F.col("reason").isNotNull())
+    once = rejected.select(utc_date(F.col("arrived_at")).alias("arrival_date"), "reason", "seq").distinct()
+    return once.groupBy("arrival_date", "reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def record_outcomes(records: DataFrame) -> DataFrame:

@@ -271,6 +271,11 @@ def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records per UTC arrival day and reason."""
+    return R.reject_summary(_records(spark, root))
+
+
 def ingest_records_batch(spark: SparkSession, root: str) -> DataFrame:
     """Backfill the tick store from all stored records, same rules as the stream."""
     out = run_folder(spark, "ingest-batch")
@@ -370,9 +375,10 @@ def canonical_json(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_responses(spark: SparkSession, root: str) -> DataFrame:
     """Publish responses whose body is a JSON object as keyed records; read the target back."""
-    target = f"{run_folder(spark, 'published')}/records"
-    J.publish_responses(spark, _load(spark, root, "api_responses"), target)
-    return spark.read.parquet(target)
+    out = run_folder(spark, "published")
+    _, unpublishable = J.publish_responses(spark, _load(spark, root, "api_responses"), f"{out}/records")
+    unpublishable.write.parquet(f"{out}/unpublishable")
+    return spark.read.parquet(f"{out}/records")
 
 
 # ---- stored bars and the query form ----------------------------------------------

@@ -137,3 +137,14 @@ def test_bars_do_not_depend_on_partitioning(spark):
     b = sorted(B.daily_bars(R.ticks_from_records(recs.repartition(13).sortWithinPartitions(F.rand(7)),
                                                  dedupe=False)).collect())
     assert a == b
+
+
+def test_reject_summary_counts_each_rejected_seq_once(spark):
+    use_utc(spark)
+    recs = read_table(spark, tables_dir("sf0.01"), "quote_records")
+    summary = {(r.arrival_date, r.reason): r.records for r in R.reject_summary(recs).collect()}
+    brute = {}
+    for r in R.quarantine_records(recs).collect():
+        key = (r.arrived_at.date(), r.reason)
+        brute[key] = brute.get(key, 0) + 1
+    assert summary == brute

@@ -9,7 +9,7 @@ from tests.conftest import duckdb_rows, same_rows, spark_rows, tables_dir
 
 
 @pytest.mark.parametrize("name", sorted(sql_checks.ORACLE_SQL))
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, name, scale):
     folder = tables_dir(scale)
     got = spark_rows(getattr(table_queries, name)(spark, folder))
