@@ -35,12 +35,14 @@ def epoch_to_minute(time_us: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar day of a timestamp, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    us = F.unix_micros(ts)
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def minute_number(ts: Column) -> Column:
     """Whole minutes since the epoch (a BIGINT that orders like the timestamp)."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_MINUTE))
+    us = F.unix_micros(ts)
+    return ((us - F.pmod(us, F.lit(MICROS_PER_MINUTE))) / F.lit(MICROS_PER_MINUTE)).cast("bigint")
 
 
 def day_key(date: Column, days_back: int = 0) -> Column:
