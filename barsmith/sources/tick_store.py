@@ -96,8 +96,14 @@ def existing_globs(spark: SparkSession, globs: list[str]) -> list[str]:
 
 
 def parse_tick_lines(lines: DataFrame) -> DataFrame:
-    """Add ``good`` and the typed tick columns to a table of lines."""
-    fields = F.split(F.col("line"), ",", -1)
+    """Add ``good`` and the typed tick columns to a table of lines.
+
+    The comma split is produced by a generator, so it is a computed column:
+    a filter on ``good`` stays after any spreading of the scan instead of
+    being folded into the scan task with the whole parse.
+    """
+    split = lines.select("*", F.explode(F.array(F.split(F.col("line"), ",", -1))).alias("_fields"))
+    fields = F.col("_fields")
 
     def field(i: int) -> Column:
         return F.try_element_at(fields, F.lit(i))
@@ -109,8 +115,8 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
         (F.size(fields) == 4) & minute.isNotNull()
         & F.coalesce(positive_finite(bid), F.lit(False)) & F.coalesce(positive_finite(ask), F.lit(False))
     )
-    return lines.select(
-        "*",
+    return split.select(
+        *lines.columns,
         F.coalesce(good, F.lit(False)).alias("good"),
         F.upper(strip_ws(field(1))).alias("ticker"),
         minute.alias("minute_ts"),
