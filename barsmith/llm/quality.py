@@ -24,28 +24,27 @@ _NOT_WHITE = r"[^\x20\x09-\x0D]"
 
 def words_of(text: Column) -> Column:
     """Words of a text (runs of anything but ASCII white space); none for a null or blank text."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    return F.filter(F.split(trimmed, WHITE_SPACE), lambda word: word != "")
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE))
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """``doc`` (the whole row), ``text`` and ``words``, split once.
+def _once(value: Column, name: str) -> Column:
+    """The value as a generated column, which later steps can't fold into their expressions and so compute again."""
+    return F.explode(F.array(value)).alias(name)
+
+
+def _neighbours(hashes: Column) -> Column:
+    """A hash for every two neighbouring elements."""
+    count = F.greatest(F.size(hashes) - 1, F.lit(0))
+    return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, 2, count), lambda a, b: F.xxhash64(a, b))
 
-    The words come out of a generator, which later steps can't fold back into
-    their own expressions and so split the text again.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    packed = docs.select(F.struct("*").alias("doc"), text.alias("text"), F.explode(F.array(words_of(F.col("text")))).alias("words"))
-    return packed
 
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-def _grams(words: Column, bins: int) -> Column:
-    """Bin of every word and of every pair of neighbouring words."""
-    bin_of = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(bins)).cast("int")
-    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    single = F.transform(words, lambda word: bin_of(word))
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: bin_of(a, b))
-    return F.concat(single, pairs)
+
+def _bin(gram: Column, bins: int) -> Column:
+    return F.pmod(gram, F.lit(bins)).cast("int")
 
 
 def likelihood_model(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> DataFrame:
@@ -57,10 +56,12 @@ def likelihood_model(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> D
     """
     chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("is_trusted", F.lit(1))
     marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
-    split = marked.select("is_trusted", F.explode(F.array(words_of(F.col("text")))).alias("words"))
+    hashed = marked.select(
+        F.coalesce("is_trusted", F.lit(0)).alias("is_trusted"), _once(_word_hashes(words_of(F.col("text"))), "words")
+    )
     counts = (
-        split.select(F.coalesce("is_trusted", F.lit(0)).alias("is_trusted"), F.explode(_grams(F.col("words"), bins)).alias("bin"))
-        .groupBy("bin")
+        hashed.select("is_trusted", F.explode(F.concat("words", _neighbours(F.col("words")))).alias("gram"))
+        .groupBy(_bin(F.col("gram"), bins).alias("bin"))
         .agg(F.count("*").alias("raw"), F.sum("is_trusted").alias("target"))
     )
     every = docs.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
@@ -87,28 +88,30 @@ def quality_measures(docs: DataFrame, model: DataFrame, threshold: float = THRES
     and fails the base rules (fewer than 50 words, or over half of its words
     in repeated 3-word windows).  Repeated rows are measured alike.
     """
-    words = F.col("words")
-    size = F.size(words)
+    words, hashes, pairs = F.col("words"), F.col("hashes"), F.col("pairs")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOT_WHITE))
-    windows = F.zip_with(
-        F.slice(words, 1, F.greatest(size - 2, F.lit(0))),
-        F.zip_with(F.slice(words, 2, F.greatest(size - 2, F.lit(0))), F.slice(words, 3, F.greatest(size - 2, F.lit(0))), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-        lambda first, rest: F.xxhash64(first, rest),
-    )
-    measured = with_words(docs).withColumn("ratios", model.select("ratios").scalar()).select(
+    split = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"), _once(words_of(F.col("text")), "words"))
+    hashed = split.select(
         "doc",
-        size.cast("long").alias("n_words"),
+        F.size(words).cast("long").alias("n_words"),
         F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.explode(F.array(F.struct(lines.alias("lines"), windows.alias("windows")))).alias("parts"),
-        _score(words, F.col("ratios"), bins).alias("score"),
+        _once(F.struct(lines.alias("lines"), _word_hashes(words).alias("hashes")), "parts"),
+    )
+    paired = hashed.select("*", "parts.*", _once(_neighbours(F.col("parts.hashes")), "pairs"))
+    ratio_of = lambda total, gram: total + F.get("ratios", _bin(gram, bins))
+    total = F.aggregate(pairs, F.aggregate(hashes, F.lit(0.0), ratio_of), ratio_of)
+    measured = paired.withColumn("ratios", model.select("ratios").scalar()).select(
+        "doc", "n_words", "word_chars", "n_symbols", "lines",
+        F.when(F.col("n_words") == 0, F.lit(0.0)).otherwise(total / (2 * F.col("n_words") - 1)).alias("score"),
+        _once(_neighbours(pairs), "windows"),
     )
     repeated = F.when(
-        F.size(F.array_distinct("parts.windows")) == F.size("parts.windows"), F.lit(0)
-    ).otherwise(_repeated_words(F.col("parts.windows")))
+        F.size(F.array_distinct("windows")) == F.size("windows"), F.lit(0)
+    ).otherwise(_repeated_words(F.col("windows")))
     counted = measured.select(
         "doc", "n_words", "word_chars", "n_symbols",
-        (F.size("parts.lines") - F.size(F.array_distinct("parts.lines"))).cast("long").alias("n_dup_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated.cast("long").alias("n_repeat_words"),
         "score",
     )
@@ -116,12 +119,6 @@ def quality_measures(docs: DataFrame, model: DataFrame, threshold: float = THRES
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold))
 
 
-def _score(words: Column, ratios: Column, bins: int) -> Column:
-    """Mean ratio of the document's n-grams."""
-    total = F.aggregate(_grams(words, bins), F.lit(0.0), lambda total, bin: total + F.get(ratios, bin))
-    return F.when(F.size(words) == 0, F.lit(0.0)).otherwise(total / (2 * F.size(words) - 1))
-
-
 def _repeated_words(windows: Column) -> Column:
     """Words covered by windows that occur twice or more: sort the windows and compare neighbours."""
     placed = F.sort_array(F.transform(windows, lambda window, i: F.struct(window.alias("w"), i.alias("i"))))
