@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import bpe, packing, quality, topk
+from barsmith.llm import bpe, html_text, packing, quality, topk
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors by integer inner product, for every vector whose id is divisible by 100."""
     vectors = topk.integer_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", scale=1024)
     return topk.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return html_text.extract_main_text(read_table(spark, tables_dir, "pages"))
