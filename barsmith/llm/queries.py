@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import bpe, html_text, packing, quality, topk
+from barsmith.llm import bpe, html_text, packing, phrases, quality, simhash, suffixes, topk
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,21 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every stored web page."""
     return html_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def deduplicated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier in the corpus."""
+    kept = suffixes.remove_repeated_strings(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies that it belongs to."""
+    groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle=4, distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def deduplicated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier documents."""
+    kept = phrases.remove_repeated_phrases(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
