@@ -8,9 +8,12 @@ form a bucket from which a trainer draws its batches.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 from struct import pack
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,23 +23,37 @@ from barsmith.llm.word_ids import WordIds
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space and never joins words across it."""
+    """A tokenizer that drops white space and letter case and never joins words across white space."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self._words = WordIds(
+        self._stems = WordIds(
             lambda words: [
                 pack(f"<{len(word.ids)}I", *word.ids)
                 for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)
             ]
         )
+        self._words = WordIds(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words; marks after letters are tokens of their own, whatever the letters are."""
+        stems = [word.rstrip(punctuation) for word in words]
+        stems = [stem if stem.isalpha() else word for stem, word in zip(stems, words)]
+        marks = self._stems.each([word[len(stem) :] for stem, word in zip(stems, words)])
+        return [stem + mark for stem, mark in zip(self._stems.each(stems), marks)]
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers."""
+        lowered = text.lower()
+        # Lowering first makes fewer distinct words.  It must not make special tokens or compose other characters,
+        # and a capital sigma lowers by its context here but not in the tokenizer.
+        if "<|" not in text and "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lowered):
+            text = lowered
         return self._words(text.replace("\n", " ").split(" "))
 
 

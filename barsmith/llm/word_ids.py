@@ -23,11 +23,15 @@ class WordIds:
 
     def __call__(self, words: list[str]) -> bytes:
         """Ids of all words, one after another."""
+        return b"".join(self.each(words))
+
+    def each(self, words: list[str]) -> list[bytes]:
+        """Ids of every word."""
         found = list(map(self._recent.get, words))
         if None in found:
             self._add({word for word, ids in zip(words, found) if ids is None}, words)
-            found = map(self._recent.__getitem__, words)
-        return b"".join(found)
+            found = list(map(self._recent.__getitem__, words))
+        return found
 
     def _add(self, new: set[str], words: list[str]) -> None:
         if len(self._recent) + len(new) > REMEMBERED_WORDS and self._recent:
