@@ -247,7 +247,7 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
     in the same document counts too; otherwise only documents with a smaller
     id do.  ``start`` and ``count`` are lists of packed numbers.
     """
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_of = lambda key: (mix(key.view("<u8")) % np.uint64(shards)).astype(np.int32)
 
     def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,11 +308,11 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
         yield _repeats(columns, data, units, compare, within)
 
     keyed = keyed_documents(docs).select("doc", "text_id", "body")
-    keys = keyed.mapInArrow(find_keys, schema(STRETCH, "shard int") + ", again binary").repartition(shards // 4, "shard")
+    keys = keyed.mapInArrow(find_keys, schema(STRETCH, "shard int") + ", again binary").repartitionById(shards, "shard")
     known = keys.mapInArrow(keep_repeated, schema({"key": "", **FOUND}, "doc long", "text_id long"))
     lists = known.groupBy("doc", "text_id").agg(*(F.collect_list(name).alias(name) for name in ("key", "start", "count")))
     texts = keyed.join(lists, ["doc", "text_id"]).select("doc", "text_id", "body", "key", "start", "count")
-    cuts = texts.mapInArrow(cut, schema(STRETCH, "shard int") + ", size binary, data binary").repartition(shards // 4, "shard")
+    cuts = texts.mapInArrow(cut, schema(STRETCH, "shard int") + ", size binary, data binary").repartitionById(shards, "shard")
     repeats = cuts.mapInArrow(find_repeats, schema(FOUND, "doc long", "text_id long"))
     return repeats.groupBy("doc", "text_id").agg(*(F.collect_list(name).alias(name) for name in ("start", "count")))
 

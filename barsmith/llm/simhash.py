@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from barsmith.llm.components import connected_components
 from barsmith.llm.lineage import checkpointed
+from barsmith.llm.repeats import mix, pack, unpack
 
 SEED = 42
 #: Check bits of the covering code; a band needs 2**CHECKS - 1 bits at least.
@@ -104,39 +105,30 @@ def close_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     linked at the same place come out as a star around the smallest, so a
     large group of near copies gives one row for each, not one for each pair.
     """
-    shards = 4 * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cover = bands(distance)
         for batch in batches:
             own = batch.column(0).to_numpy().view(np.uint64)
-            for number, band in enumerate(cover):
-                found = list(band.anchors(own))
-                if not found:
-                    continue
-                rows, anchors, nearest = (np.concatenate(x) for x in zip(*found))
-                anchors = anchors * np.uint64(len(cover)) + np.uint64(number)
-                shard = (anchors * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                limits = np.searchsorted(shard[order], np.arange(shards + 1))
-                columns = anchors[order], own[rows[order]], nearest[order]
-                used = np.flatnonzero(np.diff(limits))
-                blobs = [[x[limits[i] : limits[i + 1]].tobytes() for i in used] for x in columns]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(used, pa.int32()), *(pa.array(x, pa.binary()) for x in blobs)],
-                    names=["shard", "anchors", "prints", "nearest"],
-                )
+            found = [
+                (rows, anchors * np.uint64(len(cover)) + np.uint64(number), nearest)
+                for number, band in enumerate(cover)
+                for rows, anchors, nearest in band.anchors(own)
+            ]
+            if not found:
+                continue
+            rows, anchors, nearest = (np.concatenate(x) for x in zip(*found))
+            shard = (mix(anchors) % np.uint64(shards)).astype(np.int32)
+            yield pack({"anchors": anchors, "prints": own[rows], "nearest": nearest}, shard)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        read = lambda i, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for b in parts for x in b.column(i)])
-        a, b = link_within_anchors(read(1, np.uint64), read(2, np.uint64), read(3, np.bool_), distance)
+        met = unpack(list(batches), {"anchors": "<u8", "prints": "<u8", "nearest": "?"})
+        a, b = link_within_anchors(met["anchors"], met["prints"], met["nearest"], distance)
         yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
     dealt = prints.select("fingerprint").mapInArrow(scatter, "shard int, anchors binary, prints binary, nearest binary")
-    return dealt.repartition(shards // 4, "shard").mapInArrow(compare, "a long, b long")
+    return dealt.repartitionById(shards, "shard").mapInArrow(compare, "a long, b long")
 
 
 def link_within_anchors(
