@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Bins of the hashed n-grams; the model is one row of as many numbers whatever the corpus holds.
 BINS = 1 << 16
+#: Added to both counts of a bin, so that n-grams seen a few times say little.
+SMOOTHING = 10.0
 #: Lowest mean log-likelihood ratio of a document that is kept.
 THRESHOLD = -0.1
 
@@ -52,7 +54,8 @@ def likelihood_model(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> D
 
     ``trusted`` holds the ``doc_id`` of trusted documents; repeated and null ids
     there count once and never.  Counts cover every word of every document.
-    Each share is smoothed by one n-gram per bin.
+    Raw counts are scaled to the size of the trusted part, and both are
+    smoothed, so that n-grams that are as frequent in either count as 0.
     """
     chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("is_trusted", F.lit(1))
     marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
@@ -66,18 +69,14 @@ def likelihood_model(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> D
     )
     every = docs.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     full = every.join(counts, "bin", "left").select(
-        "bin", (F.coalesce("raw", F.lit(0)) + 1).alias("raw"), (F.coalesce("target", F.lit(0)) + 1).alias("target")
+        "bin", F.coalesce("raw", F.lit(0)).alias("raw"), F.coalesce("target", F.lit(0)).alias("target")
     )
     table = full.agg(
-        F.sum("raw").alias("all_raw"),
-        F.sum("target").alias("all_target"),
+        (F.sum("target") / F.greatest(F.sum("raw"), F.lit(1))).alias("part"),
         F.array_sort(F.collect_list(F.struct("bin", "raw", "target"))).alias("bins"),
     )
-    return table.select(
-        F.transform(
-            "bins", lambda x: F.log(x["target"] / F.col("all_target")) - F.log(x["raw"] / F.col("all_raw"))
-        ).alias("ratios")
-    )
+    ratio = lambda x: F.log((x["target"] + SMOOTHING) / (x["raw"] * F.col("part") + SMOOTHING))
+    return table.select(F.transform("bins", ratio).alias("ratios"))
 
 
 def quality_measures(docs: DataFrame, model: DataFrame, threshold: float = THRESHOLD, bins: int = BINS) -> DataFrame:

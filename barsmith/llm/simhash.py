@@ -191,4 +191,4 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4)
     kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
     rows = docs.select(F.col("doc_id").alias("kept_id"), F.struct("*").alias("doc"))
     one = rows.join(kept, F.col("kept_id").eqNullSafe(F.col("doc_id")), "left_semi")
-    return one.groupBy("kept_id").agg(F.min_by("doc", "doc.text").alias("doc")).select("doc.*")
+    return one.groupBy("kept_id").agg(F.min_by("doc", F.coalesce("doc.text", F.lit(""))).alias("doc")).select("doc.*")
