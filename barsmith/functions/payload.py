@@ -24,15 +24,32 @@ from barsmith.functions.numbers import positive_finite
 QUOTE_FIELDS = "instrument STRING, time STRING, bid STRING, ask STRING"
 
 # One parse serves well-formed payloads: prices as an array of quote objects.
-_FAST_SCHEMA = f"prices ARRAY<STRUCT<{QUOTE_FIELDS}>>"
+_FAST_SCHEMA = f"ARRAY<STRUCT<prices: ARRAY<STRUCT<{QUOTE_FIELDS}>>, end: STRING>>"
+
+# Spark's JSON reader ignores what follows the first value.  A text is therefore read as the first element of an
+# array with a second one behind it, which is found only if the text is one value and nothing else.
+_END = "after the text"
 
 # An integer number of epoch microseconds.
-_INTEGER_TIME = r"^-?[0-9]{1,19}$"
+_INTEGER_TIME = r"^-?[0-9]{1,19}\z"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when text parses as a JSON object (surrounding whitespace allowed)."""
-    return F.from_json(text, "MAP<STRING,STRING>").isNotNull()
+    """True when text is one JSON object (surrounding whitespace allowed)."""
+    return _whole_object(text).isNotNull()
+
+
+def _before_end(text: Column, schema: str) -> Column:
+    """The JSON object in ``text`` read with an array schema; null when anything else follows it."""
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"end": "{_END}"}}]')), schema)
+    # The parse stands in this expression once, so it runs once.
+    whole = F.filter(F.array(both), lambda x: (F.size(x) == 2) & (F.try_element_at(x, F.lit(2))["end"] == _END))
+    return F.try_element_at(F.try_element_at(whole, F.lit(1)), F.lit(1))
+
+
+def _whole_object(text: Column) -> Column:
+    """The text's keys and raw values when it is one JSON object, else null."""
+    return _before_end(text, "ARRAY<MAP<STRING,STRING>>")
 
 
 def first_quote_fast(data: Column) -> Column:
@@ -41,7 +58,7 @@ def first_quote_fast(data: Column) -> Column:
     One JSON parse; it reads every payload whose ``prices`` is an array of
     objects (or nulls).
     """
-    return F.try_element_at(F.from_json(data, _FAST_SCHEMA).getField("prices"), F.lit(1))
+    return F.try_element_at(_before_end(data, _FAST_SCHEMA).getField("prices"), F.lit(1))
 
 
 def parse_payload(data: Column, fast_first: Column | None = None) -> Column:
@@ -58,7 +75,7 @@ def parse_payload(data: Column, fast_first: Column | None = None) -> Column:
     JSON type; CASE evaluates that branch only for those rows.
     """
     fast_first = first_quote_fast(data) if fast_first is None else fast_first
-    obj = F.from_json(data, "MAP<STRING,STRING>")
+    obj = _whole_object(data)
     prices = F.from_json(F.try_element_at(obj, F.lit("prices")), "ARRAY<STRING>")
     n_prices = F.coalesce(F.size(prices), F.lit(0))
     general = (
@@ -120,7 +137,10 @@ def canonical_json(text: Column) -> Column:
     """JSON text re-serialised on one line: whitespace outside strings removed.
 
     Keys keep their order and numbers and strings keep their exact spelling,
-    so the result parses to the same JSON value.  Null when text is not JSON.
+    so the result parses to the same JSON value.  Null when text is not JSON or
+    goes on after the value.  Possessive repeats keep long strings off the stack.
     """
-    squeezed = F.regexp_replace(text, r'("(?:[^"\\]|\\.)*")|[ \t\r\n]+', "$1")
-    return F.when(F.try_parse_json(text).isNotNull(), squeezed)
+    squeezed = F.regexp_replace(text, r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\r\n]+', "$1")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "string").isNull()
+    return F.when(whole, squeezed)

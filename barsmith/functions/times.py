@@ -16,14 +16,14 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 # A tick store minute: four-digit year, two-digit month, day, hour and minute.
-TICK_MINUTE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
+TICK_MINUTE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})\z"
 
 # Date bounds typed into the query form: yyyy/M/d, yyyy-M-d or yyyy M d
 # (the space form may repeat spaces), nothing before or after.
 DATE_BOUND_PATTERNS = [
-    r"^(\d{4})/(\d{1,2})/(\d{1,2})$",
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})$",
-    r"^(\d{4}) +(\d{1,2}) +(\d{1,2})$",
+    r"^(\d{4})/(\d{1,2})/(\d{1,2})\z",
+    r"^(\d{4})-(\d{1,2})-(\d{1,2})\z",
+    r"^(\d{4}) +(\d{1,2}) +(\d{1,2})\z",
 ]
 
 

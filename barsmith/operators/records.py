@@ -18,8 +18,8 @@ from barsmith.functions.times import epoch_to_minute, utc_date
 RECORD_COLUMNS = ["seq", "partition_key", "data", "arrived_at"]
 
 # USD-based pairs (USD_xxx) are inverted; xxx_USD pairs are already in USD.
-INVERTED_PAIR = r"^USD_([A-Z]{3})$"
-DIRECT_PAIR = r"^([A-Z]{3})_USD$"
+INVERTED_PAIR = r"^USD_([A-Z]{3})\z"
+DIRECT_PAIR = r"^([A-Z]{3})_USD\z"
 
 
 def inspect_records(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,16 +53,31 @@ def rollup_days(lines: DataFrame, bars_root: str, days: Sequence[date | str] | N
     ``days=None`` rolls every day present (a backfill that also takes in
     late ticks).  Returns the stored rows of those days, prices as DOUBLE.
     """
-    spark = lines.sparkSession
     ticks = scan_ticks(lines, None, days) if days is not None else read_ticks_csv(lines)
-    bars = B.daily_bars(ticks, tie_break="price")
-    write_daily_bars(bars, bars_root)
-    stored = read_stored_bars(spark, bars_root)
+    return _store_bars(B.daily_bars(ticks, tie_break="price"), bars_root)
+
+
+def rollup_tick_store(spark: SparkSession, tick_root: str, bars_root: str,
+                      days: Sequence[date | str] | None = None) -> DataFrame:
+    """Roll the typed tick store, as the ingest writes it, into stored bars; same rules as :func:`rollup_days`.
+
+    Only the partitions of the wanted days are read.
+    """
+    ticks = read_tick_store(spark, tick_root)
     if days is not None:
-        stored = stored.where(F.col("date").isin([date.fromisoformat(str(d)) for d in days]))
-    else:
-        stored = stored.join(bars.select("ticker", "date"), ["ticker", "date"], "left_semi")
-    return stored
+        ticks = ticks.where(F.col("date").isin([date.fromisoformat(str(d)) for d in days]))
+    return _store_bars(B.daily_bars(ticks), bars_root)
+
+
+def _store_bars(bars: DataFrame, bars_root: str) -> DataFrame:
+    """Write bars, replacing their days, and return the stored rows of just those days."""
+    bars = bars.persist(StorageLevel.DISK_ONLY)
+    try:
+        days = [row.date for row in bars.select("date").distinct().collect()]
+        write_daily_bars(bars, bars_root)
+    finally:
+        bars.unpersist()
+    return read_stored_bars(bars.sparkSession, bars_root).where(F.col("date").isin(days) if days else F.lit(False))
 
 
 def daily_rollup(lines: DataFrame, bars_root: str, day: date | str | None = None) -> DataFrame:

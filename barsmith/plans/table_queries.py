@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import format_tick_line as format_tick_line_of
 from barsmith.functions.payload import canonical_json as canonical_json_of
+from barsmith.functions.payload import parse_payload
 from barsmith.functions.times import day_key as day_key_of
 from barsmith.functions.times import epoch_to_minute as epoch_to_minute_of
 from barsmith.functions.times import parse_date_bound as parse_date_bound_of
@@ -67,10 +68,10 @@ def _record_ticks(spark, root, swap_sides=False, dedupe=False, keep=()):
 
 
 def _stream(spark, root):
-    """The quote_records table read as a record stream (one file per trigger)."""
+    """The quote_records table read as a record stream, some files per trigger."""
     use_utc(spark)
-    return record_stream(spark, root, "parquet", max_files_per_trigger=1,
-                         options={"pathGlobFilter": "quote_records.parquet"})
+    # The pattern matches the table whether it is one file or a folder of part files.
+    return record_stream(spark, f"{root.rstrip('/')}/quote_records.parquet*", "parquet", max_files_per_trigger=16)
 
 
 # ---- rollups and the bar table ------------------------------------------------
@@ -319,7 +320,7 @@ def ingest_quote_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream records into the tick store and quarantine; the tick store read back."""
     out = run_folder(spark, "ingest-stream")
     SI.ingest_quote_stream(_stream(spark, root), f"{out}/ticks", f"{out}/rejects", f"{out}/checkpoints",
-                           "availableNow").await_all()
+                           "availableNow").awaitTermination()
     return read_tick_store(spark, f"{out}/ticks")
 
 
@@ -360,7 +361,8 @@ def custom_consumer(spark: SparkSession, root: str) -> DataFrame:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{out}/counts/batch_id={batch_id}")
 
-    run_consumer(_stream(spark, root), process, sink, f"{out}/checkpoint", trigger="availableNow").awaitTermination()
+    has_price = parse_payload(F.col("data"))["structural"].isNull()
+    run_consumer(_stream(spark, root), process, sink, f"{out}/checkpoint", has_price, "availableNow").awaitTermination()
     return spark.read.parquet(f"{out}/counts")
 
 

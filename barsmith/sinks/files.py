@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +17,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """The DataFrame with its lineage cut by a reliable checkpoint.
-
-    The checkpoint lands in ``spark.checkpoint.dir`` (shared by all
-    executors), so a lost executor does not force the input to be re-read
-    and re-parsed.
-    """
-    from barsmith.session import shared_root
-
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def touched_partitions_filter(batch: DataFrame, partition_cols: Sequence[str]) -> F.Column:
     """Predicate selecting the partitions a batch writes to.
 
@@ -52,26 +40,26 @@ def append_new_rows(batch: DataFrame, target: str, key: Sequence[str], partition
     append costs the size of the batch, not of the whole store.
     """
     spark = batch.sparkSession
-    batch = stable(batch.dropDuplicates(list(key)))
-    if path_exists(spark, target):
-        reader = spark.read.format(fmt)
-        if read_schema is not None:
-            reader = reader.schema(read_schema)
-        existing = reader.load(target)
+    batch = batch.dropDuplicates(list(key)).persist(StorageLevel.DISK_ONLY)
+    fresh = batch
+    try:
+        if path_exists(spark, target):
+            reader = spark.read.format(fmt)
+            if read_schema is not None:
+                reader = reader.schema(read_schema)
+            existing = reader.load(target)
+            if partition_cols:
+                existing = existing.where(touched_partitions_filter(batch, partition_cols))
+            fresh = batch.join(existing.select(*key), list(key), "left_anti").persist(StorageLevel.DISK_ONLY)
+        added = fresh.count()
+        writer = (fresh if layout is None else layout(fresh)).write.mode("append").format(fmt).options(**(write_options or {}))
         if partition_cols:
-            existing = existing.where(touched_partitions_filter(batch, partition_cols))
-        fresh = batch.join(existing.select(*key), list(key), "left_anti")
-    else:
-        fresh = batch
-    fresh = stable(fresh)
-    n = fresh.count()
-    if layout is not None:
-        fresh = layout(fresh)
-    writer = fresh.write.mode("append").format(fmt).options(**(write_options or {}))
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.save(target)
-    return n
+            writer = writer.partitionBy(*partition_cols)
+        writer.save(target)
+        return added
+    finally:
+        fresh.unpersist()
+        batch.unpersist()
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_cols: Sequence[str], fmt: str = "parquet",

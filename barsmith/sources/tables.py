@@ -12,18 +12,4 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Parquet table from a folder of tables (filters and projections push down)."""
-    return spread_small_scan(spark.read.parquet(table_path(root, name)))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
-
-    A large table scans as many splits and is returned unchanged (no
-    shuffle).  A table stored as a single row group scans as one task;
-    parsing it there would leave the other cores idle, so its rows are
-    dealt round-robin to ``defaultParallelism`` tasks first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(root, name))

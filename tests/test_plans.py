@@ -14,7 +14,7 @@ def test_daily_bars_is_one_hash_aggregation_over_one_parse(spark):
     plan = plan_of(TQ.daily_bars(spark, tables_dir("sf0.01")))
     assert "SortAggregate" not in plan
     assert plan.count("HashAggregate") == 2
-    assert plan.count("from_json(StructField(prices") == 1
+    assert plan.count("StructField(prices") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

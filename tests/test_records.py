@@ -148,3 +148,13 @@ def test_reject_summary_counts_each_rejected_seq_once(spark):
         key = (r.arrived_at.date(), r.reason)
         brute[key] = brute.get(key, 0) + 1
     assert summary == brute
+
+
+def test_text_after_the_object_is_malformed_and_long_strings_are_fine(spark):
+    from barsmith.functions.payload import canonical_json, is_json_object
+
+    long_text = '{"a": "' + "x " * 50_000 + '"}'
+    rows = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', ' {"a" : 1}\n', long_text]  # made up for the test
+    df = spark.createDataFrame([(t,) for t in rows], "t string")
+    got = [tuple(r) for r in df.select(is_json_object(df.t), canonical_json(df.t)).collect()]
+    assert got == [(False, None)] * 3 + [(True, '{"a":1}'), (True, long_text.replace('": "', '":"'))]

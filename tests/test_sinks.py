@@ -5,11 +5,15 @@ from __future__ import annotations
 import tempfile
 
 from barsmith.operators import records as R
+from barsmith.operators.bars import daily_bars
+from barsmith.plans.jobs import rollup_tick_store
 from barsmith.session import use_utc
 from barsmith.sinks.archive import read_raw_archive, write_raw_archive
 from barsmith.sinks.records import published_records, unpublishable_responses
 from barsmith.sinks.ticks import read_tick_store, write_ticks
 from barsmith.sources.tables import read_table
+from barsmith.streaming.ingest import ingest_quote_stream
+from barsmith.streaming.sources import read_record_stream
 from tests.conftest import tables_dir
 
 
@@ -45,3 +49,18 @@ def test_published_and_unpublishable_cover_every_response(spark):
     import json
     for row in published.join(responses, "response_id").select("data", "body").collect():
         assert json.loads(row.data) == json.loads(row.body)
+
+
+def test_stream_and_batch_share_one_tick_store(spark):
+    use_utc(spark)
+    work = tempfile.mkdtemp(prefix="shared-store-")
+    recs = read_table(spark, tables_dir("sf0.001"), "quote_records").where("arrived_at < '2024-01-10'").persist()
+    recs.repartition(3).write.parquet(f"{work}/landing")
+    stream = read_record_stream(spark, f"{work}/landing", "parquet", max_files_per_trigger=2)
+    ingest_quote_stream(stream, f"{work}/ticks", f"{work}/rejects", f"{work}/cp", "availableNow").awaitTermination()
+    ticks = R.ticks_from_records(recs)
+    assert write_ticks(ticks, f"{work}/ticks") == 0
+    assert read_tick_store(spark, f"{work}/ticks").count() == ticks.count()
+    bars = rollup_tick_store(spark, f"{work}/ticks", f"{work}/bars")
+    want = daily_bars(ticks)
+    assert bars.count() == want.count() == bars.select("ticker", "date").intersect(want.select("ticker", "date")).count()
