@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-#: Words in each of the two generations that a worker remembers; about 60 MB each.
-REMEMBERED_WORDS = 400_000
+#: Words in each of the two generations that a worker remembers; about 30 MB each.
+REMEMBERED_WORDS = 200_000
 
 
 class WordIds:
