@@ -136,7 +136,7 @@ def find_notices(files: DataFrame, model: DataFrame, threshold: float = THRESHOL
     passages = F.when(telling(F.col("text")), F.filter(F.split("text", _PASSAGE_END), telling)).otherwise(F.array().cast("array<string>"))
     whole = F.when(F.col("path").rlike(_LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
     worded = split.withColumn(
-        "passages", F.explode(F.array(F.filter(F.transform(F.concat(passages, whole), lambda p: F.sort_array(_words(p))), lambda w: F.size(w) > 0)))
+        "passages", F.explode(F.array(F.filter(F.transform(F.concat(passages, whole), lambda p: F.sort_array(_words(p))), lambda w: F.arrays_overlap(w, "model.telling"))))
     )
     near = worded.select(
         "file", "path", F.explode(F.array(F.filter(F.transform("passages", _closest), lambda x: x["distance"] <= 1e-9 - threshold))).alias("found")
