@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.payload import canonical_json, is_json_object
+from barsmith.sinks.files import append_new_rows
 
 
 def prepare_responses(responses: DataFrame) -> DataFrame:
@@ -35,6 +36,9 @@ def unpublishable_responses(responses: DataFrame) -> DataFrame:
         "response_id", "pair", "fetched_at", "status_code")
 
 
-def publish_records(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Append records to a table or file-backed stream that consumers read."""
-    records.write.mode("append").format(fmt).options(**(options or {})).save(target)
+def publish_records(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> int:
+    """Append the records whose ``response_id`` the file-backed stream at ``target`` lacks; returns rows appended.
+
+    Publishing a batch again after a failure therefore adds nothing twice.
+    """
+    return append_new_rows(records, target, ["response_id"], [], fmt, records.schema, options)

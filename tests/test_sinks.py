@@ -9,7 +9,7 @@ from barsmith.operators.bars import daily_bars
 from barsmith.plans.jobs import rollup_tick_store
 from barsmith.session import use_utc
 from barsmith.sinks.archive import read_raw_archive, write_raw_archive
-from barsmith.sinks.records import published_records, unpublishable_responses
+from barsmith.sinks.records import publish_records, published_records, unpublishable_responses
 from barsmith.sinks.ticks import read_tick_store, write_ticks
 from barsmith.sources.tables import read_table
 from barsmith.streaming.ingest import ingest_quote_stream
@@ -51,6 +51,19 @@ def test_published_and_unpublishable_cover_every_response(spark):
         assert json.loads(row.data) == json.loads(row.body)
 
 
+def test_publishing_twice_adds_nothing(spark):
+    responses = read_table(spark, tables_dir("sf0.001"), "api_responses")
+    published = published_records(responses)
+    early = published.where("response_id % 2 = 0")
+    for fmt in ["parquet", "json"]:
+        target = f"{tempfile.mkdtemp(prefix='published-')}/stream"
+        assert publish_records(early, target, fmt) == early.count()
+        assert publish_records(published, target, fmt) == published.count() - early.count()
+        assert publish_records(published, target, fmt) == 0
+        stored = spark.read.schema(published.schema).format(fmt).load(target)
+        assert sorted(stored.select("response_id", "data").collect()) == sorted(published.select("response_id", "data").collect())
+
+
 def test_stream_and_batch_share_one_tick_store(spark):
     use_utc(spark)
     work = tempfile.mkdtemp(prefix="shared-store-")
