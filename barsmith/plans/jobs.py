@@ -10,18 +10,23 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.text import strip_ws
 from barsmith.functions.times import parse_date_bound, utc_date
+from barsmith.operators import audit
 from barsmith.operators import bars as B
 from barsmith.operators import records as R
+from barsmith.operators import requests as Q
 from barsmith.operators import series as S
-from barsmith.sinks.bars import read_stored_bars, write_daily_bars
+from barsmith.session import shared_root
+from barsmith.sinks.bars import add_bars, read_stored_bars, write_daily_bars
+from barsmith.sinks.files import overwrite_partitions
 from barsmith.sinks.ticks import overwrite_ticks, read_tick_store, rebalance_by_day
-from barsmith.sources.archive import archived_records, unreadable_lines
+from barsmith.sources.archive import parse_envelopes
 from barsmith.sources.bar_store import distinct_bars
-from barsmith.sources.tick_store import read_ticks_csv, scan_day, scan_ticks
+from barsmith.sources.tick_store import parse_tick_lines, read_ticks_csv, scan_day, scan_ticks
 
 
 def yesterday_utc() -> date:
@@ -37,14 +42,20 @@ def ingest_records_batch(records: DataFrame, tick_root: str, reject_root: str |
     ``reject_root`` is given, the rejected records with their reason.
     Returns the tick store read back.
     """
-    spark = records.sparkSession
-    ticks = R.ticks_from_records(records, dedupe=False)
-    overwrite_ticks(ticks, tick_root)
-    if reject_root is not None:
-        rejects = R.quarantine_records(records).withColumn("ingest_date", utc_date(F.col("arrived_at")))
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_date").parquet(reject_root))
-    return read_tick_store(spark, tick_root)
+    rejected = F.col("reason").isNotNull()
+    # Payloads are parsed once; of accepted records, only the tick is kept for the two writes.
+    kept = [F.when(rejected, F.col(name)).alias(name) for name in ("partition_key", "data")]
+    verdicts = R.classify_records(records).select(
+        "seq", "arrived_at", *kept, "reason", "ticker", "minute_ts", "bid", "ask", "date").persist(StorageLevel.DISK_ONLY)
+    try:
+        overwrite_ticks(verdicts.where(~rejected), tick_root)
+        if reject_root is not None:
+            rejects = R.distinct_records(verdicts.where(rejected)).select(
+                "seq", "partition_key", "arrived_at", "data", "reason", utc_date(F.col("arrived_at")).alias("ingest_date"))
+            overwrite_partitions(rejects, reject_root, ["ingest_date"])
+    finally:
+        verdicts.unpersist()
+    return read_tick_store(records.sparkSession, tick_root)
 
 
 def rollup_days(lines: DataFrame, bars_root: str, days: Sequence[date | str] | None = None) -> DataFrame:
@@ -90,23 +101,77 @@ def daily_rollup(lines: DataFrame, bars_root: str, day: date | str | None = None
     return stored.select("ticker", "date", *[F.col(m).cast("double").alias(m) for m in B.BAR_METRICS])
 
 
+def fill_missing_bars(lines: DataFrame, bars_root: str, today: date | str | None = None) -> DataFrame:
+    """Build and store the bar of every ticker and day before ``today`` that has ticks but no stored bar.
+
+    ``today`` defaults to the current UTC day.  Stored bars stay as they are,
+    so a second run adds nothing.  Returns the bars added.
+    """
+    spark = lines.sparkSession
+    today = date.fromisoformat(str(today)) if today is not None else datetime.now(timezone.utc).date()
+    stored = read_stored_bars(spark, bars_root).select(F.upper(strip_ws(F.col("ticker"))).alias("ticker"), "date")
+    bars = B.daily_bars(read_ticks_csv(lines).where(F.col("date") < today), tie_break="price")
+    shared_root(spark)
+    # Fixed before the table changes, or the bars just added would no longer count as missing.
+    missing = bars.join(stored, ["ticker", "date"], "left_anti").checkpoint()
+    add_bars(missing, bars_root)
+    return missing
+
+
+def compact_tick_store(lines: DataFrame, target: str, bad_root: str) -> DataFrame:
+    """Rewrite the tick store with every tick once; bad lines go to ``bad_root`` with their path and number.
+
+    Lines equal in ticker, minute and both prices are one tick, whichever file
+    holds them; ``copies`` counts them.  Files hold the ticks of a ticker and
+    day in minute order.  Returns the new store read back.
+    """
+    good = F.col("good")
+    bad_only = [F.when(~good, F.col(name)).alias(name) for name in ("path", "line_no", "line")]
+    parsed = parse_tick_lines(lines).select("good", *bad_only, "ticker", "minute_ts", "bid", "ask", "date").persist(StorageLevel.DISK_ONLY)
+    try:
+        parsed.where(~good).select("path", "line_no", "line").write.mode("overwrite").parquet(bad_root)
+        ticks = parsed.where(good).groupBy("ticker", "minute_ts", "bid", "ask", "date").agg(F.count(F.lit(1)).alias("copies"))
+        overwrite_partitions(rebalance_by_day(ticks).sortWithinPartitions("ticker", "date", "minute_ts"), target, ["ticker", "date"])
+    finally:
+        parsed.unpersist()
+    schema = "minute_ts timestamp, bid double, ask double, copies bigint, ticker string, date date"
+    return lines.sparkSession.read.schema(schema).parquet(target).select("ticker", "minute_ts", "bid", "ask", "date", "copies")
+
+
+def archived_ticks(lines: DataFrame, seen: Observation | None = None) -> DataFrame:
+    """Accepted ticks of raw archive lines, one per ``sequence_number``.
+
+    Payloads pass the same checks as the live ingest and are parsed before
+    copies are collapsed, so that only ticks are shuffled.  ``seen`` receives
+    the number of ``unreadable`` lines once the ticks are computed.
+    """
+    envelopes = parse_envelopes(lines)
+    if seen is not None:
+        envelopes = envelopes.observe(seen, F.count_if(~F.col("readable")).alias("unreadable"))
+    verdicts = R.classify_records(envelopes.where("readable").select("sequence_number", "data")).where(F.col("reason").isNull())
+    return verdicts.select("sequence_number", "ticker", "minute_ts", "bid", "ask", "date").dropDuplicates(["sequence_number"])
+
+
 def replay_archive_to_ticks(lines: DataFrame, tick_root: str) -> tuple[DataFrame, int]:
     """Rebuild ticks from raw archive lines; returns (ticks keyed by sequence number, unreadable lines).
 
-    Envelopes saved in several files count once.  Their payloads pass the
-    same checks as the live ingest.  Ticks are written partitioned by ticker
-    and date (replacing those partitions).
+    Ticks are written partitioned by ticker and date (replacing those partitions).
     """
-    spark = lines.sparkSession
-    bad = unreadable_lines(lines).count()
-    records = archived_records(lines)
-    verdicts = R.classify_records(records).where(F.col("reason").isNull())
-    ticks = verdicts.select("sequence_number", "ticker", "minute_ts", "bid", "ask", "date")
-    (rebalance_by_day(ticks).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ticker", "date").parquet(tick_root))
+    seen = Observation("archive lines")
+    overwrite_partitions(rebalance_by_day(archived_ticks(lines, seen)), tick_root, ["ticker", "date"])
     schema = "sequence_number string, minute_ts timestamp, bid double, ask double, ticker string, date date"
-    stored = spark.read.schema(schema).parquet(tick_root)
-    return stored.select("sequence_number", "ticker", "minute_ts", "bid", "ask", "date"), bad
+    stored = lines.sparkSession.read.schema(schema).parquet(tick_root)
+    return stored.select("sequence_number", "ticker", "minute_ts", "bid", "ask", "date"), seen.get["unreadable"]
+
+
+def reconcile_archive(archive: DataFrame, lines: DataFrame) -> DataFrame:
+    """Compare raw archive lines with the tick store lines written from the same stream.
+
+    See :func:`barsmith.operators.audit.reconcile_ticks`.  Both sides are parsed
+    once and kept as ticks, since each is compared with the other.
+    """
+    shared_root(archive.sparkSession)
+    return audit.reconcile_ticks(archived_ticks(archive).checkpoint(), read_ticks_csv(lines, keep_location=True).checkpoint())
 
 
 def date_bounds(start: str | None, end: str | None) -> tuple[Column, Column]:
@@ -122,15 +187,15 @@ def historical(bars: DataFrame, first: str, second: str | None, start: str | Non
     ``bars``: stored bars (any ticker case; identical repeats count once).
     ``shape="wide"`` lines the second instrument up on the first one's dates
     (``date, first_<m>..., second_<m>...``); ``shape="long"`` gives labelled
-    series ``series, date, value``.
+    series ``series, date, value``.  Rows come in order of time.
     """
     metrics = S.check_metrics(metrics)
     lo, hi = date_bounds(start, end)
     kept = S.filter_date_range(S.select_instruments(distinct_bars(bars), first, second), lo, hi)
     if shape == "wide":
-        return S.compare_history(kept, first, second, metrics)
+        return S.compare_history(kept, first, second, metrics).orderBy("date")
     if shape == "long":
-        return S.label_series(kept, metrics)
+        return S.order_series(S.label_series(kept, metrics), series="series")
     raise ValueError("shape must be 'wide' or 'long'")
 
 
@@ -140,18 +205,58 @@ def minute_series(ticks: DataFrame) -> DataFrame:
     return S.with_local_time(means).select("ticker", "minute_ts", "local_ts", "bid", "ask")
 
 
+def _trailing_days(now: datetime | str, hours: int) -> tuple[datetime, list[date]]:
+    """``now`` as a datetime, and the UTC days that the ``hours`` before it touch."""
+    now = datetime.fromisoformat(now) if isinstance(now, str) else now
+    start = now - timedelta(hours=hours)
+    return now, [start.date() + timedelta(days=i) for i in range((now.date() - start.date()).days + 1)]
+
+
 def last_24_hours(lines: DataFrame, first: str, second: str | None, now: datetime | str,
                   hours: int = 24) -> DataFrame:
     """Per-minute bid and ask of one or two instruments over ``(now - 24h, now]``, with local time.
 
     Reads only the chosen tickers' files of the UTC days the window touches.
+    Rows come by ticker, in order of time.
     """
-    if isinstance(now, str):
-        now = datetime.fromisoformat(now)
-    start = now - timedelta(hours=hours)
-    days = [start.date() + timedelta(days=i) for i in range((now.date() - start.date()).days + 1)]
+    now, days = _trailing_days(now, hours)
     ticks = scan_ticks(lines, S.instrument_list(first, second), days)
-    return minute_series(S.trailing_window(ticks, now, hours))
+    return S.order_series(minute_series(S.trailing_window(ticks, now, hours)), "minute_ts")
+
+
+def last_24_hours_live(spark: SparkSession, tick_root: str, first: str, second: str | None, now: datetime | str,
+                       hours: int = 24) -> DataFrame:
+    """:func:`last_24_hours` from the typed tick store, as the ingest writes it.
+
+    Reads only the partitions of the chosen tickers and of the UTC days the window touches.
+    """
+    now, days = _trailing_days(now, hours)
+    ticks = read_tick_store(spark, tick_root).where(F.col("ticker").isin(S.instrument_list(first, second)) & F.col("date").isin(days))
+    return S.order_series(minute_series(S.trailing_window(ticks, now, hours)), "minute_ts")
+
+
+def answer_daily_requests(requests: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Every last-24-hours request answered from tick-store ticks; only days that some request touches are averaged."""
+    return Q.answer_daily_requests(requests, minute_series(Q.requested_ticks(requests, ticks)))
+
+
+def answer_requests_by_mode(requests: DataFrame, bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Answer all form requests, of both modes, in one job.
+
+    Returns ``request_id, mode, status, series, date, minute_ts, local_ts,
+    value``: daily values have a date, last-24-hours values a minute.  A
+    request without answers has one row, null from ``series`` on.  Each series
+    comes in order of time.
+    """
+    bound = Q.validate_requests(requests)
+    by_day = Q.answer_historical_requests(bound, distinct_bars(bars)).withColumn("value", F.col("value").cast("double"))
+    minutes = answer_daily_requests(requests, ticks).unpivot(
+        ["request_id", "ticker", "minute_ts", "local_ts"], list(B.SIDES), "side", "value")
+    by_minute = minutes.withColumn("series", F.concat_ws("_", "ticker", "side")).drop("ticker", "side")
+    answers = by_day.unionByName(by_minute, allowMissingColumns=True)
+    return bound.select("request_id", "mode", "status").join(answers, "request_id", "left").select(
+        "request_id", "mode", "status", "series", "date", "minute_ts", "local_ts", "value",
+    ).orderBy("request_id", "series", "date", "minute_ts")
 
 
 def day_minutes(lines: DataFrame, ticker: str, day: date | str) -> DataFrame:

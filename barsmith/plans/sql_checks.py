@@ -10,8 +10,8 @@ from __future__ import annotations
 
 # Accepted record ticks: first price element of a JSON object payload,
 # integer time, finite prices above zero, a USD pair; one row per seq.
-RECORD_TICKS = """
-WITH r AS (SELECT DISTINCT seq, data, arrived_at FROM quote_records),
+PARSED_TICKS = """
+WITH r AS (SELECT DISTINCT seq, data, arrived_at FROM {records}),
 q AS (
   SELECT seq, arrived_at,
          json_extract_string(data, '$.prices[0].instrument') AS instrument,
@@ -45,6 +45,8 @@ ticks AS (
 )
 """
 
+RECORD_TICKS = PARSED_TICKS.replace("{records}", "quote_records")
+
 DAILY_BARS_SQL = RECORD_TICKS + """
 SELECT ticker, date,
        arg_min(bid, (minute_ts, seq)) AS open_bid, arg_min(ask, (minute_ts, seq)) AS open_ask,
@@ -131,9 +133,9 @@ FROM ticks GROUP BY ticker, date
 """
 
 # Good tick-store lines: four fields, a real minute, finite prices above zero.
-TICK_LINE_TICKS = """
-WITH f AS (SELECT path, line_no, string_split(line, ',') AS p FROM tick_lines),
-ticks AS (
+PARSED_LINES = """
+f AS (SELECT path, line_no, string_split(line, ',') AS p FROM {lines}),
+{ticks} AS (
   SELECT path, line_no, upper(trim(p[1])) AS ticker,
          CAST(strptime(p[2], '%Y-%m-%d %H:%M') AS TIMESTAMP) AS minute_ts,
          CAST(p[3] AS DOUBLE) AS bid, CAST(p[4] AS DOUBLE) AS ask,
@@ -146,6 +148,8 @@ ticks AS (
 )
 """
 
+TICK_LINE_TICKS = "WITH " + PARSED_LINES.replace("{lines}", "tick_lines").replace("{ticks}", "ticks")
+
 READ_TICKS_CSV_SQL = TICK_LINE_TICKS + """
 SELECT ticker, minute_ts, bid, ask, date FROM ticks
 """
@@ -283,6 +287,84 @@ SELECT request_id, "first", "second", mode, "start", "end", metrics,
 FROM r
 """
 
+FILL_MISSING_BARS_SQL = TICK_LINE_TICKS + ROLLUP_BARS.format(where="""
+WHERE date < DATE '2024-04-01'
+  AND (ticker, date) NOT IN (SELECT (upper(trim(ticker)), date) FROM bar_history)
+""")
+
+COMPACT_TICK_STORE_SQL = TICK_LINE_TICKS + """
+SELECT ticker, minute_ts, bid, ask, date, count(*) AS copies FROM ticks GROUP BY ALL
+"""
+
+TICK_STORE_GAPS_SQL = TICK_LINE_TICKS + """,
+m AS (SELECT DISTINCT ticker, date, minute_ts FROM ticks),
+g AS (
+  SELECT ticker, date, minute_ts,
+         coalesce(date_diff('minute', minute_ts, lead(minute_ts) OVER (PARTITION BY ticker, date ORDER BY minute_ts)) - 1, 0) AS n
+  FROM m
+)
+SELECT ticker, date, min(minute_ts) AS first_minute, max(minute_ts) AS last_minute, sum(n) AS empty_minutes, max(n) AS longest_gap,
+       CASE WHEN max(n) > 0 THEN arg_max(minute_ts, (n, -epoch(minute_ts))) + INTERVAL 1 MINUTE END AS longest_gap_start
+FROM g GROUP BY ticker, date
+"""
+
+LOCAL_TIME = "timezone('America/Los_Angeles', timezone('UTC', minute_ts))"
+
+LAST_24_HOURS_LIVE_SQL = RECORD_TICKS + f"""
+SELECT ticker, minute_ts, {LOCAL_TIME} AS local_ts, avg(bid) AS bid, avg(ask) AS ask
+FROM ticks
+WHERE ticker IN ('EUR', 'JPY') AND minute_ts > TIMESTAMP '2024-03-14 12:00:00' AND minute_ts <= TIMESTAMP '2024-03-15 12:00:00'
+GROUP BY ticker, minute_ts
+"""
+
+ARCHIVED_RECORDS = """(
+  SELECT json_extract_string(line, '$.SequenceNumber') AS seq, json_extract_string(line, '$.Data') AS data, NULL AS arrived_at
+  FROM archive_lines WHERE json_valid(line)
+)"""
+
+ARCHIVE_VS_TICKS_SQL = (
+    PARSED_TICKS.replace("{records}", ARCHIVED_RECORDS)
+    + ","
+    + PARSED_LINES.replace("{lines}", "archive_tick_lines").replace("{ticks}", "stored")
+    + """,
+pairs AS (
+  SELECT t.seq, s.path, s.line_no FROM ticks t JOIN stored s
+  ON t.ticker = s.ticker AND t.minute_ts = s.minute_ts AND abs(t.bid - s.bid) < 1e-9 * t.bid AND abs(t.ask - s.ask) < 1e-9 * t.ask
+)
+SELECT 'not_stored' AS finding, seq AS source, ticker, minute_ts, bid, ask FROM ticks WHERE seq NOT IN (SELECT seq FROM pairs)
+UNION ALL
+SELECT 'not_archived', path || ':' || line_no, ticker, minute_ts, bid, ask FROM stored
+WHERE (path, line_no) NOT IN (SELECT (path, line_no) FROM pairs)
+"""
+)
+
+ANSWER_REQUESTS_BY_MODE_SQL = TICK_LINE_TICKS + f""",
+v AS ({VALIDATE_REQUESTS_SQL}),
+chosen AS (
+  SELECT v.*, "first" AS ticker FROM v WHERE status = 'ok'
+  UNION ALL
+  SELECT v.*, "second" AS ticker FROM v WHERE status = 'ok' AND "second" <> "first"
+),
+b AS (SELECT DISTINCT upper(trim(ticker)) AS ticker, date, {_PRICES} FROM bar_history),
+values_by_day AS (SELECT * FROM b UNPIVOT (value FOR metric IN ({_PRICES}))),
+minutes AS (
+  SELECT ticker, minute_ts, {LOCAL_TIME} AS local_ts, avg(bid) AS bid, avg(ask) AS ask FROM ticks GROUP BY ticker, minute_ts
+),
+values_by_minute AS (SELECT * FROM minutes UNPIVOT (value FOR side IN (bid, ask))),
+answers AS (
+  SELECT c.request_id, d.ticker || '_' || d.metric AS series, d.date, NULL AS minute_ts, NULL AS local_ts, CAST(d.value AS DOUBLE) AS value
+  FROM chosen c JOIN values_by_day d ON c.ticker = d.ticker AND list_contains(c.metrics, d.metric)
+  WHERE c.mode = 'historical' AND (c."start" IS NULL OR d.date >= c."start") AND (c."end" IS NULL OR d.date <= c."end")
+  UNION ALL
+  SELECT c.request_id, m.ticker || '_' || m.side, NULL, m.minute_ts, m.local_ts, m.value
+  FROM chosen c JOIN query_requests q ON q.request_id = c.request_id JOIN values_by_minute m ON c.ticker = m.ticker
+  WHERE c.mode = 'daily' AND m.minute_ts <= timezone('UTC', q.requested_at)
+    AND m.minute_ts > timezone('UTC', q.requested_at) - INTERVAL 24 HOURS
+)
+SELECT v.request_id, v.mode, v.status, a.series, a.date, a.minute_ts, a.local_ts, a.value
+FROM v LEFT JOIN answers a ON v.request_id = a.request_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "daily_bars": DAILY_BARS_SQL,
     "daily_bars_swapped": DAILY_BARS_SWAPPED_SQL,
@@ -317,4 +399,11 @@ ORACLE_SQL: dict[str, str] = {
     "historical_query": HISTORICAL_QUERY_SQL,
     "historical_long_series": HISTORICAL_LONG_SERIES_SQL,
     "validate_requests": VALIDATE_REQUESTS_SQL,
+    "keep_bars_current": DAILY_BARS_SQL,
+    "fill_missing_bars": FILL_MISSING_BARS_SQL,
+    "compact_tick_store": COMPACT_TICK_STORE_SQL,
+    "tick_store_gaps": TICK_STORE_GAPS_SQL,
+    "last_24_hours_live": LAST_24_HOURS_LIVE_SQL,
+    "archive_vs_ticks_reconciliation": ARCHIVE_VS_TICKS_SQL,
+    "answer_requests_by_mode": ANSWER_REQUESTS_BY_MODE_SQL,
 }

@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of the pipeline's tables.
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``quote_records``, ``tick_lines``, ``archive_lines``, ``bar_history``,
-``query_requests`` and ``api_responses`` as Parquet, and returns a
+``quote_records``, ``tick_lines``, ``archive_lines``, ``archive_tick_lines``,
+``bar_history``, ``query_requests`` and ``api_responses`` as Parquet, and returns a
 DataFrame.  The parameters a nightly run or the query form would pass
 (a day, a pair of instruments, a date range, metrics) are fixed here so
 each query can be run, timed and checked as is.  Queries that write
@@ -22,6 +22,7 @@ from barsmith.functions.times import day_key as day_key_of
 from barsmith.functions.times import epoch_to_minute as epoch_to_minute_of
 from barsmith.functions.times import parse_date_bound as parse_date_bound_of
 from barsmith.functions.times import to_local_time as to_local_time_of
+from barsmith.operators import audit
 from barsmith.operators import bars as B
 from barsmith.operators import records as R
 from barsmith.operators import requests as Q
@@ -31,7 +32,7 @@ from barsmith.schemas import BAR_METRICS, RECORDS
 from barsmith.session import run_folder, use_utc
 from barsmith.sinks.archive import read_raw_archive
 from barsmith.sinks.archive import write_raw_archive as write_raw_archive_to
-from barsmith.sinks.bars import exact_bars, read_stored_bars
+from barsmith.sinks.bars import bars_as_doubles, exact_bars, read_stored_bars
 from barsmith.sinks.bars import write_daily_bars as write_daily_bars_to
 from barsmith.sinks.ticks import read_tick_store
 from barsmith.sinks.ticks import write_ticks as write_ticks_to
@@ -39,6 +40,7 @@ from barsmith.sources import bar_store
 from barsmith.sources import tick_store as T
 from barsmith.sources.tables import read_table
 from barsmith.streaming import ingest as SI
+from barsmith.streaming.bars import keep_bars_current as start_current_bars
 from barsmith.streaming.bars import stream_daily_bars as start_bar_stream
 from barsmith.streaming.consumer import run_consumer
 from barsmith.streaming.sources import read_record_stream as record_stream
@@ -83,8 +85,22 @@ def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def rollup_all_days(spark: SparkSession, root: str) -> DataFrame:
     """Backfill bars for every day in the tick store in one pass."""
-    stored = J.rollup_days(_lines(spark, root), run_folder(spark, "bars"))
-    return stored.select("ticker", "date", *[F.col(m).cast("double").alias(m) for m in BAR_METRICS])
+    return bars_as_doubles(J.rollup_days(_lines(spark, root), run_folder(spark, "bars")))
+
+
+def fill_missing_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of tickers and days before 2024-04-01 that have ticks but no stored bar, added to the bar table."""
+    target = run_folder(spark, "filled-bars")
+    write_daily_bars_to(_bars(spark, root), target)
+    return J.fill_missing_bars(_lines(spark, root), target, "2024-04-01")
+
+
+def keep_bars_current(spark: SparkSession, root: str) -> DataFrame:
+    """The bar table after the record stream has refreshed every day that its quotes touch."""
+    out = run_folder(spark, "current-bars")
+    start_current_bars(_stream(spark, root), f"{out}/ticks", f"{out}/rejects", f"{out}/bars", f"{out}/checkpoint",
+                       "availableNow").awaitTermination()
+    return bars_as_doubles(read_stored_bars(spark, f"{out}/bars"))
 
 
 def write_daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -133,6 +149,22 @@ def scan_instrument_days(spark: SparkSession, root: str) -> DataFrame:
     return T.scan_instrument_days(_lines(spark, root), ["eur", "JPY"], ["2024-02-13", "2024-02-14"])
 
 
+def compact_tick_store(spark: SparkSession, root: str) -> DataFrame:
+    """The tick store rewritten with every tick once, and how many lines held it."""
+    out = run_folder(spark, "compact-ticks")
+    return J.compact_tick_store(_lines(spark, root), f"{out}/ticks", f"{out}/bad-lines")
+
+
+def tick_store_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and day, the minutes without a tick between the first and the last one."""
+    return audit.tick_gaps(T.read_ticks_csv(_lines(spark, root)))
+
+
+def archive_vs_ticks_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Archived records missing from their tick store, and stored ticks without an archived record."""
+    return J.reconcile_archive(_load(spark, root, "archive_lines"), _load(spark, root, "archive_tick_lines"))
+
+
 def minute_series(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute mean bid and ask of every ticker, with US/Pacific local time."""
     return J.minute_series(T.read_ticks_csv(_lines(spark, root)))
@@ -143,6 +175,13 @@ def last_24_hours(spark: SparkSession, root: str) -> DataFrame:
     return J.last_24_hours(_lines(spark, root), "eur", "jpy", "2024-03-15 12:00:00")
 
 
+def last_24_hours_live(spark: SparkSession, root: str) -> DataFrame:
+    """EUR and JPY by minute over the 24 hours before 2024-03-15 12:00 UTC, from the store that the ingest writes."""
+    target = f"{run_folder(spark, 'live-ticks')}/ticks"
+    J.ingest_records_batch(_records(spark, root), target)
+    return J.last_24_hours_live(spark, target, "eur", "jpy", "2024-03-15 12:00:00")
+
+
 def trailing_window(spark: SparkSession, root: str) -> DataFrame:
     """Every ticker's minutes in (2024-02-19 00:00, 2024-02-20 00:00], from two days' files."""
     ticks = T.scan_ticks(_lines(spark, root), None, ["2024-02-19", "2024-02-20"])
@@ -449,6 +488,10 @@ def answer_historical_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_daily_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every last-24-hours request answered with its own request time as now."""
-    minutes = J.minute_series(T.read_ticks_csv(_lines(spark, root)))
-    return Q.answer_daily_requests(_load(spark, root, "query_requests"), minutes)
+    return J.answer_daily_requests(_load(spark, root, "query_requests"), T.read_ticks_csv(_lines(spark, root)))
+
 
+def answer_requests_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Every form request, of either mode, with its status and its answers."""
+    return J.answer_requests_by_mode(
+        _load(spark, root, "query_requests"), _bars(spark, root), T.read_ticks_csv(_lines(spark, root)))

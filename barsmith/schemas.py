@@ -10,9 +10,6 @@ BAR_METRICS = [
     "min_bid", "min_ask", "close_bid", "close_ask",
 ]
 
-# Reasons a record is set aside by the ingest, in the order they are tested.
-REJECT_REASONS = ["malformed_json", "no_prices", "empty_prices", "bad_quote", "not_usd_pair"]
-
 # Form value meaning "no second instrument".
 NO_SECOND_INSTRUMENT = "no_thanks"
 
@@ -37,14 +34,3 @@ TICKS = T.StructType([
     T.StructField("ask", T.DoubleType()),
     T.StructField("date", T.DateType()),
 ])
-
-TICK_LINES = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()),
-])
-
-DAILY_BARS = T.StructType(
-    [T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType())]
-    + [T.StructField(m, T.DoubleType()) for m in BAR_METRICS]
-)

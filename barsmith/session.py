@@ -17,10 +17,13 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and enable adaptive execution."""
+    """Pin the session time zone to UTC and set up adaptive execution."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # A store has a folder for each ticker and day.  Creating them takes most of the time of a small write, so that
+    # has to be shared by all cores; rows of a ticker and day stay together, so there are no more files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     return spark
 
 

@@ -36,9 +36,13 @@ def unpublishable_responses(responses: DataFrame) -> DataFrame:
         "response_id", "pair", "fetched_at", "status_code")
 
 
-def publish_records(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> int:
+def publish_records(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None,
+                    records_per_file: int = 100_000) -> int:
     """Append the records whose ``response_id`` the file-backed stream at ``target`` lacks; returns rows appended.
 
-    Publishing a batch again after a failure therefore adds nothing twice.
+    Publishing a batch again after a failure therefore adds nothing twice.  A
+    file holds at most ``records_per_file`` records, so a reader that takes n
+    files per trigger takes at most n times as many records.
     """
+    options = {"maxRecordsPerFile": records_per_file} | (options or {})
     return append_new_rows(records, target, ["response_id"], [], fmt, records.schema, options)

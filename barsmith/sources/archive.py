@@ -42,14 +42,3 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
         .alias("arrived_at"),
         F.coalesce(readable, F.lit(False)).alias("readable"),
     ).drop("_object", "_env")
-
-
-def archived_records(lines: DataFrame) -> DataFrame:
-    """Readable envelopes, one per sequence number: ``sequence_number, partition_key, data, arrived_at``."""
-    env = parse_envelopes(lines).where("readable")
-    return env.select("sequence_number", "partition_key", "data", "arrived_at").dropDuplicates(["sequence_number"])
-
-
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """Lines that do not parse into an envelope."""
-    return parse_envelopes(lines).where(~F.col("readable")).select(*lines.columns)

@@ -24,8 +24,6 @@ from barsmith.functions.numbers import positive_finite
 from barsmith.functions.text import strip_ws
 from barsmith.functions.times import parse_tick_minute, utc_date
 
-TICK_FILE_NAME = "TODAYS-DATA.csv"
-
 
 def _day_folder(day: date | str) -> str:
     d = date.fromisoformat(str(day))

@@ -83,6 +83,7 @@ def duckdb_rows(sql: str, folder: str) -> list[tuple]:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ["quote_records", "tick_lines", "archive_lines", "bar_history", "query_requests", "api_responses"]:
+    for name in ["quote_records", "tick_lines", "archive_lines", "archive_tick_lines", "bar_history", "query_requests",
+                 "api_responses"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
