@@ -28,6 +28,8 @@ SEED = 42
 CHECKS = 4
 #: Pairs compared at once, which bounds a task's memory.
 PAIRS = 1 << 21
+#: From this many fingerprints on, an anchor's are searched group by group instead of pair by pair; the groups are the same.
+CROWD = 1 << 14
 
 
 def fingerprint(text: str, shingle: int = 4) -> int:
@@ -142,6 +144,11 @@ def link_within_anchors(
     home = np.flatnonzero(nearest)
     first = np.searchsorted(anchors, anchors[home], "left")
     sizes = np.searchsorted(anchors, anchors[home], "right") - first
+    crowded = sizes >= CROWD
+    for a, size in sorted(set(zip(first[crowded].tolist(), sizes[crowded].tolist()))):
+        i, j = _reach(prints[a : a + size], nearest[a : a + size], distance)
+        _join(group, place[a + i], place[a + j])
+    home, first, sizes = home[~crowded], first[~crowded], sizes[~crowded]
     # Comparisons of all homes in a row; a slice of them may begin and end within one home's.
     ends = np.cumsum(sizes)
     for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
@@ -154,6 +161,33 @@ def link_within_anchors(
     return values[linked], values[group[linked]]
 
 
+def _reach(prints: np.ndarray, nearest: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect one anchor's fingerprints as all pairs with a nearest one would.
+
+    A group grows from one member: each new member is compared only with the
+    fingerprints that no group has yet.  In a crowd of near copies these are
+    soon few, so the work grows with the crowd and not with its pairs.
+    """
+    left = np.arange(len(prints))
+    free = np.ones(len(prints), bool)
+    links = [(left[:0], left[:0])]
+    for start in np.flatnonzero(nearest).tolist():
+        waiting = np.array([start] if free[start] else [], np.int64)
+        while len(waiting) and len(left):
+            count = max(1, PAIRS // len(left))
+            members, waiting = waiting[:count], waiting[count:]
+            close = np.bitwise_count(prints[members, None] ^ prints[left]) <= distance
+            close &= nearest[members, None] | nearest[left]
+            found = np.flatnonzero(close.any(axis=0))
+            new = left[found]
+            links.append((members[close[:, found].argmax(axis=0)], new))
+            free[new] = False
+            waiting = np.concatenate([waiting, new[new != start]])
+            left = np.delete(left, found)
+    a, b = (np.concatenate(x) for x in zip(*links))
+    return a, b
+
+
 def _join(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Merge the groups of each a and b; ``group`` holds every element's smallest fellow."""
     while True:

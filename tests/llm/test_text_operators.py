@@ -99,6 +99,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_crowded_anchors_give_the_same_groups(monkeypatch):
+    draw = np.random.default_rng(5)
+    flip = lambda base, most: base ^ np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, (3000, most), np.uint64), axis=1)
+    prints = np.unique(np.concatenate([flip(np.uint64(0), 3), flip(np.uint64(2**40 - 1), 9), draw.integers(0, 2**63, 500, np.uint64)]))
+    anchors = prints % np.uint64(3)
+    nearest = draw.random(len(prints)) < 0.3
+    by_pair = simhash.link_within_anchors(anchors, prints, nearest, 4)
+    monkeypatch.setattr(simhash, "CROWD", 1)
+    by_group = simhash.link_within_anchors(anchors, prints, nearest, 4)
+    assert len(by_pair[0]) > 1000
+    assert all(np.array_equal(a, b) for a, b in zip(by_pair, by_group))
+
+
 def test_top_k_matches_all_products(spark):
     draw = random.Random(4)
     rows = [(i, [draw.choice([0.0, 0.25, -0.5, 0.1]) for _ in range(6)]) for i in range(260)]
