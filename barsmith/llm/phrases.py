@@ -7,6 +7,9 @@ that may hold them streams through it to locate every occurrence.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +25,8 @@ def locate_phrases(passages: Passages, window: int) -> tuple[np.ndarray, np.ndar
     """Passage and offset of every window of words that also occurs in a document with a smaller id.
 
     Passages come in order of their first document.  Those that share a key
-    form a group, and groups share an automaton until its letters run out.
+    form a group, and groups share an automaton until its letters run out.  A
+    group with more words than letters is split between different windows.
     """
     found: list[int] = []
     offsets: list[int] = []
@@ -30,26 +34,35 @@ def locate_phrases(passages: Passages, window: int) -> tuple[np.ndarray, np.ndar
     keys = passages.key[order]
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
     letters: dict[bytes, str] = {}
-    group: list[tuple[int, str]] = []
+    group: list[tuple[int, int, str]] = []
     for a, b in zip(edges.tolist(), edges[1:].tolist()):
         if b - a == 1:
             continue  # no other passage could hold one of its windows
         members = sorted(order[a:b].tolist())
-        split = [passages.texts[i].split(b" ") for i in members]
-        if len(letters) + sum(map(len, split)) > len(LETTERS):
-            _stream(group, passages.doc, window, found, offsets)
-            letters, group = {}, []
-        for i, words in zip(members, split):
-            group.append((i, "".join([letters.get(w) or letters.setdefault(w, chr(LETTERS[len(letters)])) for w in words])))
+        parts = [(i, 0, passages.texts[i].split(b" ")) for i in members]
+        size = sum(len(words) for _, _, words in parts)
+        if size > len(LETTERS) and len({word for _, _, words in parts for word in words}) > len(LETTERS):
+            # Sorted, equal windows are neighbours and get the same automaton.
+            alone = sorted((words[at : at + window], i, at) for i, _, words in parts for at in range(len(words) - window + 1))
+            runs = [[(i, at, words) for words, i, at in same] for _, same in groupby(alone, key=itemgetter(0))]
+        else:
+            runs = [parts]
+        for run in runs:
+            if len(letters) + sum(len(words) for _, _, words in run) > len(LETTERS):
+                _stream(group, passages.doc, window, found, offsets)
+                letters, group = {}, []
+            for i, at, words in run:
+                group.append((i, at, "".join([letters.get(w) or letters.setdefault(w, chr(LETTERS[len(letters)])) for w in words])))
     _stream(group, passages.doc, window, found, offsets)
     return np.array(found, np.int64), np.array(offsets, np.int64)
 
 
-def _stream(group: list[tuple[int, str]], doc: np.ndarray, window: int, found: list[int], offsets: list[int]) -> None:
+def _stream(group: list[tuple[int, int, str]], doc: np.ndarray, window: int, found: list[int], offsets: list[int]) -> None:
+    """Locate the recurring windows of texts, each given with its passage and its offset there."""
     first: dict[str, int] = {}
     recurring: dict[str, int] = {}
     documents = doc.tolist()
-    for i, text in group:
+    for i, _, text in group:
         for at in range(len(text) - window + 1):
             phrase = text[at : at + window]
             seen = first.setdefault(phrase, i)
@@ -61,11 +74,11 @@ def _stream(group: list[tuple[int, str]], doc: np.ndarray, window: int, found: l
     for phrase, i in recurring.items():
         automaton.add_word(phrase, i)
     automaton.make_automaton()
-    for i, text in group:
+    for i, at, text in group:
         for end, earliest in automaton.iter(text):
             if documents[earliest] < documents[i]:
                 found.append(i)
-                offsets.append(end - window + 1)
+                offsets.append(at + end - window + 1)
 
 
 def remove_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:

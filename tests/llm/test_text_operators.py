@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.llm import bpe, chat, html_text, packing, phrases, quality, simhash, suffixes, topk
+from barsmith.llm import bpe, chat, html_text, packing, phrases, quality, repeats, simhash, suffixes, topk
 
 TEXT_ROWS = "doc_id long, text string, source string, row string"
 
@@ -52,6 +52,18 @@ def test_phrases_match_a_plain_version(documents, passages):
     assert {r.doc_id: r.text for r in rest.collect()} == {d: kept for d, (_, _, kept) in expected.items() if kept}
 
 
+def test_phrases_of_a_key_with_more_words_than_letters(monkeypatch):
+    draw = random.Random(6)
+    common = [b"c%d" % i for i in range(16)]
+    texts = list({b" ".join([b"w%d" % draw.randrange(90) for _ in range(4)] + common[draw.randrange(4) :]): None for _ in range(60)})
+    number = np.arange(len(texts))
+    found = repeats.Passages(texts, np.zeros(len(texts), np.uint64), number, 0 * number, number)
+    expected = sorted(zip(*(x.tolist() for x in phrases.locate_phrases(found, 13))))
+    monkeypatch.setattr(phrases, "LETTERS", range(0xE000, 0xE000 + 30))
+    assert len(expected) > 60
+    assert sorted(zip(*(x.tolist() for x in phrases.locate_phrases(found, 13)))) == expected
+
+
 def test_suffixes_match_a_plain_version(documents, passages):
     seen, expected = set(), {}
     for doc, text, *_ in passages:
