@@ -7,6 +7,10 @@ hash as a key.  Keys that occur once can't belong to a repeated window and are
 dropped after one shuffle of packed numbers.  The text of the remaining stretches
 is dealt by key, where a sorter or an automaton, given by the caller, compares it.
 
+A line that a large part of the corpus holds, each time in other text, gives one key
+to very many different stretches.  Windows of such crowded keys get a hash of the
+whole window as their key instead: equal ones still meet, and all others part.
+
 All steps pass packed columns of numbers: rows of ``shard`` and binaries.
 """
 
@@ -26,6 +30,12 @@ from pyspark.sql.types import StructType
 #: Units of one document handled at a time, which bounds a task's memory for very long texts.
 PIECE = 1 << 20
 
+#: Different stretches with one key that a task compares; beyond that, the key is crowded.
+CROWD = 1 << 14
+
+#: Stretches of text that a task packs at a time.
+ROWS = 1 << 18
+
 #: Stands for a null doc_id.
 NO_ID = -(1 << 63)
 
@@ -107,10 +117,28 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if span < width else values
 
 
+def window_hashes(units: Units, parts: bytes | list[bytes], at: np.ndarray) -> np.ndarray:
+    """A hash of the whole window at each of the given places of a document."""
+    result = np.empty(len(at), np.uint64)
+    width = units.window - units.gram + 1
+    both = lambda a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b)
+    for first in range(0, int(at.max(initial=-1)) + 1, PIECE):
+        here = np.flatnonzero((at >= first) & (at < first + PIECE))
+        if not len(here):
+            continue
+        values, span = units.hashes(parts[first : first + PIECE + units.window - 1]), 1
+        while 2 * span <= width:
+            values = both(values[:-span], values[span:])
+            span *= 2
+        place = at[here] - first
+        result[here] = both(values[place], values[place + width - span])
+    return result
+
+
 def stretches(
     units: Units, parts: bytes | list[bytes], within: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Key, first window start and number of window starts of every stretch of a document.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Key, first window start, number of window starts and a sum of the content of every stretch of a document.
 
     The last array tells, if ``within`` is set, which stretches may repeat one of their own windows.
     """
@@ -125,7 +153,9 @@ def stretches(
         again = np.zeros(len(key), bool)
         if within:
             again = np.isin(key, _close_twins(hashes, least, width))
-        yield key, edges + first, np.diff(np.append(edges, len(least))), again
+        ends = np.append(edges[1:], len(least))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+        yield key, edges + first, ends - edges, sums[ends + width - 1] - sums[edges], again
 
 
 def _close_twins(hashes: np.ndarray, least: np.ndarray, width: int) -> np.ndarray:
@@ -247,9 +277,23 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
     in the same document counts too; otherwise only documents with a smaller
     id do.  ``start`` and ``count`` are lists of packed numbers.
     """
+    crowd = CROWD
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_of = lambda key: (mix(key.view("<u8")) % np.uint64(shards)).astype(np.int32)
 
+    def deal_keys(columns: Columns, content: np.ndarray, repeats_itself: np.ndarray) -> pa.RecordBatch:
+        # Of a key that repeats here, one goes to the key's shard; the others are known to repeat and go by document.
+        _, first, inverse, times = np.unique(columns["key"], return_index=True, return_inverse=True, return_counts=True)
+        again = times[inverse] > 1
+        other = again.copy()
+        other[first] = False
+        # The one that goes to the key's shard tells how many different stretches the key has here.
+        repeated = np.flatnonzero(again)
+        different = repeated[np.unique(content[repeated], return_index=True)[1]]
+        kinds = np.zeros(len(again), "<u4")
+        kinds[first] = np.maximum(1, np.bincount(inverse[different], minlength=len(first)))
+        return pack(columns | {"again": again | repeats_itself, "kinds": kinds}, np.where(other, shard_of(columns["text"]), shard_of(columns["key"])))
+
     def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple[np.ndarray, ...]] = []
@@ -260,26 +304,55 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
                 sizes.append(sum(len(x[0]) for x in own))
             if not found:
                 continue
-            key, start, count, repeats_itself = (np.concatenate(x) for x in zip(*found))
+            key, start, count, content, repeats_itself = (np.concatenate(x) for x in zip(*found))
             column = lambda i: np.repeat(batch.column(i).to_numpy(), sizes)
             columns = {"key": key, "doc": column(0), "text": column(1), "start": start.astype("<u4"), "count": count.astype("<u4")}
-            # Of a key that repeats here, one goes to the key's shard; the others are known to repeat and go by document.
-            _, first, inverse, times = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-            again = times[inverse] > 1
-            other = again.copy()
-            other[first] = False
-            yield pack(columns | {"again": again | repeats_itself}, np.where(other, shard_of(columns["text"]), shard_of(key)))
-
-    def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = unpack(list(batches), STRETCH | {"again": "?"})
+            yield deal_keys(columns, content, repeats_itself)
+
+    def find_crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = unpack(list(batches), {"key": "<u8", "kinds": "<u4"})
+        slot = (columns["key"] & np.uint64(0xFFFF)).astype(np.int64)
+        large = np.bincount(slot, columns["kinds"], 1 << 16)[slot] > crowd  # few keys are left to count one by one
+        keys, inverse = np.unique(columns["key"][large], return_inverse=True)
+        crowds = keys[np.bincount(inverse, columns["kinds"][large], len(keys)) > crowd]
+        if len(crowds):
+            yield pa.RecordBatch.from_arrays([pa.array([crowds.tobytes()], pa.binary())], names=["crowds"])
+
+    def keep_repeated(batches: Iterator[pa.RecordBatch], crowded: bool = False) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        columns = unpack(parts, STRETCH | {"again": "?"})
+        if not len(columns["key"]):
+            return
         _, inverse, times = np.unique(columns["key"], return_inverse=True, return_counts=True)
         # "again" of one stretch holds for all others with its key.
         known = np.zeros(len(times), bool)
         known[inverse[columns["again"]]] = True
-        kept = (times[inverse] > 1) | known[inverse] if len(times) else np.zeros(0, bool)
+        kept = (times[inverse] > 1) | known[inverse]
+        crowds = next(b"".join(b.column("crowds")[0].as_py()) for b in parts if b.num_rows)
+        if crowds:
+            kept &= np.isin(columns["key"], np.frombuffer(crowds, "<u8")) == crowded
         if kept.any():
             yield by_document({name: values[kept] for name, values in columns.items()}, {"key": "", **FOUND})
 
+    def keep_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return keep_repeated(batches, crowded=True)
+
+    def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple[np.ndarray, ...]] = []
+            size = 0
+            for i in range(batch.num_rows):
+                start, count = (np.frombuffer(b"".join(batch.column(n)[i].as_py()), "<u4").astype(np.int64) for n in (4, 5))
+                at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                key = window_hashes(units, units.split(batch.column(2)[i].as_py()), at)
+                found.append((key, *(np.full(len(at), batch.column(n)[i].as_py(), np.int64) for n in (0, 1)), at.astype("<u4")))
+                size += len(at)
+                if i == batch.num_rows - 1 or size > PIECE:
+                    key, doc, text, start = (np.concatenate(x) for x in zip(*found))
+                    columns = {"key": key, "doc": doc, "text": text, "start": start, "count": np.ones(len(key), "<u4")}
+                    yield deal_keys(columns, key, np.zeros(len(key), bool))
+                    found, size = [], 0
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[bytes, tuple[int, int]] = {}
@@ -296,6 +369,9 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
                     # A copy of what was just seen in an earlier place needs no comparison.
                     earlier = first < (doc, s) if within else first[0] < doc
                     rows.append((k, doc, text_id, s, c, b"" if earlier else text))
+                if len(rows) > ROWS:
+                    yield _pack_texts(rows, shard_of)
+                    rows = []
             if rows:
                 yield _pack_texts(rows, shard_of)
 
@@ -308,10 +384,20 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
         yield _repeats(columns, data, units, compare, within)
 
     keyed = keyed_documents(docs).select("doc", "text_id", "body")
-    keys = keyed.mapInArrow(find_keys, schema(STRETCH, "shard int") + ", again binary").repartitionById(shards, "shard")
-    known = keys.mapInArrow(keep_repeated, schema({"key": "", **FOUND}, "doc long", "text_id long"))
-    lists = known.groupBy("doc", "text_id").agg(*(F.collect_list(name).alias(name) for name in ("key", "start", "count")))
-    texts = keyed.join(lists, ["doc", "text_id"]).select("doc", "text_id", "body", "key", "start", "count")
+    dealt, lists = schema(STRETCH, "shard int") + ", again binary, kinds binary", schema({"key": "", **FOUND}, "doc long", "text_id long")
+
+    def with_text(known: DataFrame) -> DataFrame:
+        own = known.groupBy("doc", "text_id").agg(*(F.collect_list(name).alias(name) for name in ("key", "start", "count")))
+        return keyed.join(own, ["doc", "text_id"]).select("doc", "text_id", "body", "key", "start", "count")
+
+    keys = keyed.mapInArrow(find_keys, dealt).repartitionById(shards, "shard")
+    crowds = keys.mapInArrow(find_crowds, "crowds binary").agg(F.collect_list("crowds"))
+    keys = keys.withColumn("crowds", crowds.scalar())
+    # A condition on the partition stays behind the shuffle, so that the keys aren't computed again.
+    any_crowds = F.when(F.spark_partition_id() >= 0, F.size("crowds")) > 0
+    crowded = with_text(keys.where(any_crowds).mapInArrow(keep_crowded, lists))
+    windows = crowded.mapInArrow(find_windows, dealt).repartitionById(shards, "shard").withColumn("crowds", F.array().cast("array<binary>"))
+    texts = with_text(keys.mapInArrow(keep_repeated, lists).unionByName(windows.mapInArrow(keep_repeated, lists)))
     cuts = texts.mapInArrow(cut, schema(STRETCH, "shard int") + ", size binary, data binary").repartitionById(shards, "shard")
     repeats = cuts.mapInArrow(find_repeats, schema(FOUND, "doc long", "text_id long"))
     return repeats.groupBy("doc", "text_id").agg(*(F.collect_list(name).alias(name) for name in ("start", "count")))

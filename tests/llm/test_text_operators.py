@@ -79,6 +79,25 @@ def test_suffixes_match_a_plain_version(documents, passages):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
 
 
+@pytest.mark.parametrize("remove, units", [(phrases.remove_repeated_phrases, repeats.Words()), (suffixes.remove_repeated_strings, repeats.Bytes())])
+def test_crowded_keys_are_dealt_by_window(spark, monkeypatch, remove, units):
+    draw = random.Random(7)
+    other = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    line = "this line stands in every one of the documents here"
+    ends = [other(20) for _ in range(30)]
+    docs = spark.createDataFrame([(i, f"{other(20)} {line} {draw.choice(ends) if i % 3 else other(20)}") for i in range(300)], "doc_id long, text string").repartition(3)
+    expected = sorted(remove(docs).collect())
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    assert sorted(remove(docs).collect()) == expected
+    assert sum(row.n_removed > 0 for row in expected) > 150
+
+    def compare(found):
+        assert np.unique(found.key, return_counts=True)[1].max(initial=0) <= 20
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    repeats.repeated_starts(docs, units, compare, within=False).collect()
+
+
 def test_suffixes_are_sorted():
     draw = random.Random(2)
     data = bytes(draw.choice(b"ab") for _ in range(60)) * 40 + bytes(100)
