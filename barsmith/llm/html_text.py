@@ -4,13 +4,15 @@ A streaming parser turns a page into lines, one per block element.  Each line's
 ratio of text to tags is smoothed with a Gaussian kernel, and the lines above a
 threshold form the core of the page.  The region selected is the element that
 holds this core; menus, adverts, forms and other parts that the markup names as
-such count as lines without text.
+such count as lines without text.  A form or named part that wraps the main text
+is opened, and only the parts inside it are left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,7 +27,7 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold main text.
 SKIPPED = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script search select style svg "
+    "aside button canvas dialog footer head iframe menu nav noscript object script search select style svg "
     "template textarea".split()
 )
 #: An open element that these start tags close, and the elements that keep it open.
@@ -38,6 +40,12 @@ SKIPPED_NAME = re.compile(
     r"commentlist|respond|disqus\w*|footer|login|signup|search|complementary|contentinfo|toolbar|widgets?)(?:[-_]\w+)*",
     re.IGNORECASE,
 )
+#: Names of parts that don't wrap the main text even if they are longer.
+APART_NAME = re.compile(
+    r"(?:.*[-_])?(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|related|recommended|comments?|commentlist|respond|"
+    r"disqus\w*)(?:[-_].*)?",
+    re.IGNORECASE,
+)
 #: Levels of nesting told apart; what is nested deeper counts to its ancestor there.
 DEEPEST = 256
 #: Widths of the smoothing kernel, in lines.
@@ -46,11 +54,32 @@ _KERNEL = np.exp(-0.5 * (np.arange(-RADIUS, RADIUS + 1) / SIGMA) ** 2)
 _KERNEL /= _KERNEL.sum()
 
 
+@dataclass
+class _Part:
+    """A form, named part or article, with the text inside it that can be read."""
+
+    depth: int
+    place: tuple[int, int]
+    is_article: bool
+    apart: bool
+    size: int
+    article: int = 0  # size of the longest article inside
+    main: bool = False
+
+
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, link characters, path of elements)`` for each block outside skipped parts."""
+    """Collects ``(text, tags, link characters, path of elements)`` for each block outside skipped parts.
+
+    Forms and named parts that start at the places in ``opened`` aren't skipped.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, opened: frozenset[tuple[int, int]] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self._opened = opened
+        self._parts: list[_Part] = []
+        self._closed: list[_Part] = []
+        self._size = self._outside = 0  # characters that can be read: all, and those outside skipped parts
+        self._unread = 0  # depth of the stack at the outermost element that never holds main text
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self._open: list[tuple[str, int]] = []  # blocks, and everything inside skipped parts
         self._path: tuple[int, ...] = ()
@@ -58,6 +87,7 @@ class _Lines(HTMLParser):
         self._skipped = 0  # depth of the stack at the outermost skipped element
         self._text: list[str] = []
         self._tags = self._links = self._in_link = 0
+        self._link_depth = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -71,6 +101,29 @@ class _Lines(HTMLParser):
         if self._skipped > depth:
             self._skipped = 0
             self._in_link = 0
+        if self._unread > depth:
+            self._unread = 0
+        if self._link_depth > depth:
+            self._in_link = 0  # a link ends with its block
+        self._close_parts(depth)
+
+    def _close_parts(self, depth: int) -> None:
+        while self._parts and self._parts[-1].depth > depth:
+            part = self._parts.pop()
+            part.size = self._size - part.size
+            if not part.is_article:
+                self._closed.append(part)
+            if self._parts:
+                above = self._parts[-1]
+                above.article = max(above.article, part.size if part.is_article else part.article)
+                above.main |= part.main
+
+    def wrappers(self) -> frozenset[tuple[int, int]]:
+        """Places of the forms and named parts that hold the main text."""
+        marked = "article" in self.kinds or "main" in self.kinds  # outside all of them
+        most = lambda part: part.article > self._outside or not marked and 2 * part.size > self._size
+        holds = lambda part: part.main or not part.apart and most(part)
+        return frozenset(part.place for part in self._closed if holds(part))
 
     def _close(self, tag: str, kept_open_by: tuple[str, ...] = ()) -> None:
         for depth in range(len(self._open) - 1, -1, -1):
@@ -81,18 +134,35 @@ class _Lines(HTMLParser):
                 return None
         return None
 
-    def _is_skipped(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    def _is_unread(self, tag: str, given: dict[str, str | None]) -> bool:
         if tag in SKIPPED:
             return True
         if tag in ("html", "body", "main", "article"):
             return False
         if tag == "header":
             return not any(self.kinds[i] in ("article", "main") for i in self._path)
+        return "hidden" in given or given.get("aria-hidden") == "true"
+
+    def _is_named(self, tag: str, names: list[str]) -> bool:
+        if tag in ("html", "body", "main", "article", "header"):
+            return False
+        return tag == "form" or any(map(SKIPPED_NAME.fullmatch, names))
+
+    def _enter(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+        """Note what starts here; tells whether it is skipped."""
         given = dict(attributes)
-        if "hidden" in given or given.get("aria-hidden") == "true":
+        depth = len(self._open) + 1
+        if self._is_unread(tag, given):
+            self._unread = depth
             return True
         names = " ".join(given.get(key) or "" for key in ("class", "id", "role")).split()
-        return any(map(SKIPPED_NAME.fullmatch, names))
+        named = self._is_named(tag, names)
+        if named or (tag == "article" and self._parts):
+            apart = any(map(APART_NAME.fullmatch, names))
+            self._parts.append(_Part(depth, self.getpos(), not named, apart, self._size))
+        elif tag == "main" and self._parts:
+            self._parts[-1].main = True
+        return named and self.getpos() not in self._opened
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -109,8 +179,10 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         if self._skipped:
+            if not self._unread:
+                self._enter(tag, attributes)
             self._open.append((tag, -1))
-        elif self._is_skipped(tag, attributes):
+        elif self._enter(tag, attributes):
             self._open.append((tag, -1))
             self._skipped = len(self._open)
         elif tag in BLOCKS:
@@ -119,7 +191,8 @@ class _Lines(HTMLParser):
                 self._path += (len(self.kinds),)
             self.kinds.append(tag)
         elif tag == "a":
-            self._in_link = 1
+            self._in_link = int(any(name == "href" for name, _ in attributes))
+            self._link_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a" and not self._skipped:
@@ -130,6 +203,10 @@ class _Lines(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if not self._unread:
+            size = len(data.strip())
+            self._size += size
+            self._outside += size * (not self._skipped)
         if not self._skipped:
             self._text.append(data)
             self._links += self._in_link * len(data)
@@ -138,6 +215,7 @@ class _Lines(HTMLParser):
         super().close()
         if not self._skipped:
             self._end_line()
+        self._close_parts(0)
 
 
 def main_text(html: str) -> str:
@@ -145,6 +223,10 @@ def main_text(html: str) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.close()
+    if opened := parser.wrappers():
+        parser = _Lines(opened)
+        parser.feed(html)
+        parser.close()
     lines = parser.lines
     if not any(text for text, *_ in lines):
         return ""

@@ -224,6 +224,20 @@ def test_main_text():
         assert html_text.main_text(html) == text
 
 
+def test_main_text_inside_forms_and_named_parts():
+    text = "A long sentence of the article that has a lot to say to its readers."
+    article = f"<h1>Title</h1><p>{text}</p><p>{text}</p>"
+    expected = f"Title {text} {text}"
+    for page in (
+        f'<form id="aspnetForm"><div class="menu">Home</div><div>{article}</div><div class="search">Find<input></div></form>',
+        f'<div class="widget Blog"><div class="post">{article}</div></div><div class="widget">Other things</div>',
+        f'<form><div class="modal"><article>{article}</article></div></form><p>Short.',
+        f'<div>{article}</div><div id="comments"><article>{"<p>I like it and say so at length." * 20}</article></div>',
+        f'<div class="ad">{text * 9}</div><article>{article}</article>',
+    ):
+        assert html_text.main_text(f"<body>{page}</body>") == expected
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], TEXT_ROWS)
     folder = os.environ["TOKENIZER_DIR"]
