@@ -5,7 +5,8 @@ ratio of text to tags is smoothed with a Gaussian kernel, and the lines above a
 threshold form the core of the page.  The region selected is the element that
 holds this core; menus, adverts, forms and other parts that the markup names as
 such count as lines without text.  A form or named part that wraps the main text
-is opened, and only the parts inside it are left out.
+is opened, and only the parts inside it are left out.  An article keeps all its
+blocks, also those that are links.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre search section summary table tbody td "
     "tfoot th thead title tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that never hold main text.
 SKIPPED = frozenset(
     "aside button canvas dialog footer head iframe menu nav noscript object script search select style svg "
@@ -236,8 +238,12 @@ def main_text(html: str) -> str:
     if not len(core):
         return ""
     region = _region([lines[i][3] for i in core], [len(lines[i][0]) for i in core], parser.kinds)
-    is_text = lambda text, links: text and 2 * links <= len(text) + 1
-    return " ".join(text for text, _, links, path in lines if path[: len(region)] == region and is_text(text, links))
+    inside = [i for i, line in enumerate(lines) if line[0] and line[3][: len(region)] == region]
+    if not region or parser.kinds[region[-1]] not in ("article", "main"):
+        # Without an article, lines of links around the core are menus, except for headings.
+        is_menu = lambda text, _, links, path: 2 * links > len(text) + 1 and not (path and parser.kinds[path[-1]] in HEADINGS)
+        inside = [i for i in inside if core[0] <= i <= core[-1] or not is_menu(*lines[i])]
+    return " ".join(lines[i][0] for i in inside)
 
 
 def _region(paths: list[tuple[int, ...]], weights: list[int], kinds: list[str]) -> tuple[int, ...]:

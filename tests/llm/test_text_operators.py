@@ -238,6 +238,15 @@ def test_main_text_inside_forms_and_named_parts():
         assert html_text.main_text(f"<body>{page}</body>") == expected
 
 
+def test_main_text_keeps_linked_blocks():
+    text = "A long sentence of the article that has a lot to say to its readers."
+    article = f'<h1><a href="/t">Title</a></h1><p><a name="top">{text}</p><p>{text}</p><p><a href="/s">See this<p>{text}</p>'
+    sources = '<ul><li><a href="/1">Source</a></li></ul>'
+    expected = f"Title {text} {text} See this {text}"
+    assert html_text.main_text(f"<body><article>{article}{sources}</article>") == f"{expected} Source"
+    assert html_text.main_text(f'<body><div><a href="/">Home</a></div>{article}') == expected
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], TEXT_ROWS)
     folder = os.environ["TOKENIZER_DIR"]
