@@ -41,14 +41,58 @@ NOTICES = {
     "proprietary": "All rights reserved.",
 }
 
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Titles of whole licence texts, and the sentences that stand in them or in the usual file headers.
+STANDARD_TEXTS = [
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("AGPL-3.0", _GNU_HEADER.format("Affero General Public License", 3)),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
+    ("GPL-1.0", _GNU_HEADER.format("General Public License", 1)),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-2.0", _GNU_HEADER.format("General Public License", 2)),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-3.0", _GNU_HEADER.format("General Public License", 3)),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-2.0", _GNU_HEADER.format("Library General Public License", 2)),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-2.1", _GNU_HEADER.format("Lesser General Public License", 2.1)),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0", _GNU_HEADER.format("Lesser General Public License", 3)),
+    ("MIT", "MIT License"),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+        "Software is furnished to do so, subject to the following conditions:",
+    ),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+]
+
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|copyright)([-_.][^/]*)?\z"
 _PASSAGE_END = r"\n|(?<=[.!?;])[ \t\r]+"
 _NOT_WORD = r"[\x00-/:-@\[-`{-\x7F]+"
+#: A line without words, such as an empty line of a comment, or the end of a sentence.
+_BLOCK_END = r"\n[\x00-/:-@\[-`{-\x7F]*\n|(?<=[.!?])[ \t\r\n]+"
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    """``license, text`` of the usual notices; add rows to know more licences or whole licence texts."""
-    return spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    """``license, text`` of the usual notices and standard texts; add rows to know more licences."""
+    return spark.createDataFrame([*NOTICES.items(), *STANDARD_TEXTS], "license string, text string")
 
 
 def _words(text: Column) -> Column:
@@ -122,8 +166,8 @@ def _closest(words: Column) -> Column:
 def find_notices(files: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``file, path, notices, similarity``: the licences whose notices a file's text holds.
 
-    ``file`` is the row without its text.  A passage is a line or a sentence; of
-    a licence file, the whole text is one more.  Each passage counts for the
+    ``file`` is the row without its text.  A passage is a line or a sentence, also
+    one that runs over several lines; of a licence file, the whole text is one more.  Each passage counts for the
     nearest template only, ties for the first licence by name.
     """
     text = F.lower(F.coalesce("text", F.lit("")))
@@ -133,7 +177,7 @@ def find_notices(files: DataFrame, model: DataFrame, threshold: float = THRESHOL
     split = files.select(F.struct("path", *others).alias("file"), "path", F.explode(F.array(text)).alias("text")).withColumn(
         "model", model.select(F.struct("*")).scalar()
     )
-    passages = F.when(telling(F.col("text")), F.filter(F.split("text", _PASSAGE_END), telling)).otherwise(F.array().cast("array<string>"))
+    passages = F.when(telling(F.col("text")), F.filter(F.array_union(F.split("text", _PASSAGE_END), F.split("text", _BLOCK_END)), telling)).otherwise(F.array().cast("array<string>"))
     whole = F.when(F.col("path").rlike(_LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
     worded = split.withColumn(
         "passages", F.explode(F.array(F.filter(F.transform(F.concat(passages, whole), lambda p: F.sort_array(_words(p))), lambda w: F.arrays_overlap(w, "model.telling"))))

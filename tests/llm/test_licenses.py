@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -28,7 +29,8 @@ def _notices(texts, templates, threshold):
     known = [(name, vector(_words(text))) for name, text in templates]
     for text in texts:
         found = set()
-        for passage in re.split(r"\n|(?<=[.!?;])[ \t\r]+", text or ""):
+        blocks = re.split(r"\n[\x00-/:-@\[-`{-\x7f]*\n|(?<=[.!?])[ \t\r\n]+", text or "")
+        for passage in re.split(r"\n|(?<=[.!?;])[ \t\r]+", text or "") + blocks:
             own = vector(_words(passage))
             if own:
                 cosines = [(-sum(x * v.get(w, 0) for w, x in own.items()) / length(own) / length(v), name) for name, v in known]
@@ -39,7 +41,7 @@ def _notices(texts, templates, threshold):
 
 def test_notices_match_a_plain_version(spark):
     draw = random.Random(5)
-    templates = list(licenses.NOTICES.items())
+    templates = [*licenses.NOTICES.items(), *licenses.STANDARD_TEXTS]
     words = sorted({w for _, text in templates for w in _words(text)}) + [f"w{i}" for i in range(200)]
     texts = [None, "", " \n.", "All rights reserved. " * 300]
     for _ in range(300):
@@ -56,6 +58,18 @@ def test_notices_match_a_plain_version(spark):
     assert 50 < sum(map(bool, expected)) < 290
 
 
+def test_standard_texts_over_several_lines(spark):
+    wrap = lambda text, mark: "".join(f"{mark}{line}\n" for line in textwrap.wrap(text, 60))
+    rows = [
+        (f"{name}/{i}.c", f"/*\n * Copyright 2020 the authors\n *\n{wrap(text, ' * ')} *\n */\nint main;", None, None)
+        for i, (name, text) in enumerate(licenses.STANDARD_TEXTS)
+    ]
+    rows += [("MIT/LICENSE", "MIT License\n\nCopyright (c) 2020 the authors\n", None, None), ("MIT/x", "plain", None, None)]
+    files = spark.createDataFrame(rows, FILES)
+    result = licenses.scan_licenses(files, licenses.notice_templates(spark)).select("file.path", "licenses").collect()
+    assert {r.path: r.licenses for r in result} == {path: [path.split("/")[0]] for path, *_ in rows}
+
+
 def test_files_take_the_nearest_licence(spark):
     mit, gpl = licenses.NOTICES["MIT"], licenses.NOTICES["GPL-3.0"]
     rows = [
