@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import bpe, html_text, packing, phrases, quality, simhash, suffixes, topk
+from barsmith.llm import bpe, html_text, language_model, packing, periodic, phrases, quality, simhash, suffixes, topk
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,23 @@ def deduplicated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 13-word passages of earlier documents."""
     kept = phrases.remove_repeated_phrases(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is by a language model of the corpus; a fifth of the documents is held out from it."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score_texts(docs, held_out)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How often each document repeats words at once, its longest such run, and a digest of the text without them."""
+    found = periodic.collapse_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("length"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.length")).alias("length"), "longest.period",
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
