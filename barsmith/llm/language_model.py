@@ -25,12 +25,11 @@ from xxhash import xxh64_intdigest
 
 from barsmith.llm.elias_fano import EliasFano, memory_mapped
 from barsmith.llm.repeats import mix
-from barsmith.session import run_folder
 
 #: Tokens of a block; a longer document is a block of its own.
-BLOCK = 1 << 21
-#: Tokens of the corpus for each shard of counts, which bounds a task's memory.
-SHARD = 5 << 19
+BLOCK = 1 << 20
+#: Bytes of text for each shard of counts, which bounds a task's memory.
+SHARD = 1 << 24
 #: Bits of an n-gram's hash within its shard: one in 200,000 counts of a full shard is shared by chance.
 KEY_BITS = 40
 #: Context counts at which both orders weigh the same, for one word of context and for two.
@@ -183,7 +182,6 @@ def _blocks(docs: DataFrame) -> DataFrame:
         columns = {
             "block": pa.array([(TaskContext.get().partitionId() << 32) + number]),
             "ids": pa.array([pa.chunked_array(ids).combine_chunks().to_pylist()], pa.list_(ids[0].type)),
-            "n_tokens": pa.array([len(tokens)]),
             "lengths": [lengths.tobytes()], "held_out": [np.array(held_out, bool).tobytes()], "hashes": [hashes[order].tobytes()],
             "low": [tokens.astype(np.uint16).tobytes()], "high": [(tokens >> 16).astype(np.uint8).tobytes()],
         }
@@ -210,7 +208,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             yield packed(number, ids, held_out, texts, words)
 
     return docs.mapInArrow(run, (
-        f"block long, ids array<{docs.schema['doc_id'].dataType.simpleString()}>, n_tokens long, lengths binary, "
+        f"block long, ids array<{docs.schema['doc_id'].dataType.simpleString()}>, lengths binary, "
         "held_out binary, hashes binary, low binary, high binary"))
 
 
@@ -222,18 +220,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     learned from), ``train_tokens`` (of all texts it learned from), ``base_score``
     (log10 probability by smoothed word counts alone) and ``score`` (by the model).
     A null text is empty and scores its end token.  Repeated rows each have a row
-    and each count; null ids stay; other columns are left out.
+    and each count; null ids stay; other columns are left out.  ``docs`` must come in
+    the same order when a lost part is read again, as stored tables do.
     """
-    spark = docs.sparkSession
-    folder = f"{run_folder(spark, 'language-model')}/blocks"
-    _blocks(docs.select("doc_id", held_out.alias("held_out"), "text")).write.parquet(folder)
-    blocks = spark.read.parquet(folder)
-    total = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD)
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // SHARD)
+    # Both the questions and the scores read this one shuffle.
+    blocks = _blocks(docs.select("doc_id", held_out.alias("held_out"), "text")).repartition(shards, "block")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).drop_columns(["ids"]).to_pylist()[0]
                 block = Block(row, shards)
                 words, grams = block.trained_counts()
                 hashes = block.hashes[block.word_order]
