@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barsmith.functions.times import minute_number
+from barsmith.schemas import BAR_METRICS
 
 MINUTES_PER_DAY = 24 * 60
 
@@ -33,9 +34,11 @@ def tick_gaps(ticks: DataFrame) -> DataFrame:
     )
 
 
-def without_match(ticks: DataFrame, others: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+def without_match(ticks: DataFrame, others: DataFrame, tolerance: float = 1e-9, keep: str = "left_anti") -> DataFrame:
     """The rows of ``ticks`` that no tick of ``others`` equals in ticker, minute and, nearly, both prices.
 
+    With ``keep="left_semi"``, those that one does equal.
+
     Prices are equal if they differ by less than ``tolerance`` of the price.
     They are looked up by ranges of bids twice as wide, so that a minute with
     very many ticks isn't compared pair by pair.
@@ -55,7 +58,23 @@ def without_match(ticks: DataFrame, others: DataFrame, tolerance: float = 1e-9)
         (F.col("ticker") == F.col("_ticker")) & (F.col("minute_ts") == F.col("_minute")) & (bid_range(F.col("bid")) == F.col("_range"))
         & near(F.col("bid"), F.col("_bid")) & near(F.col("ask"), F.col("_ask"))
     )
-    return ticks.join(known, same, "left_anti")
+    return ticks.join(known, same, keep)
+
+
+def wrong_bar_prices(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """Stored bar prices that differ from the right ones, and those that are missing: ``ticker, date, metric, stored, expected``.
+
+    ``right`` has one bar of DOUBLE prices for each ticker and day; ``stored`` may
+    have several, each of which is checked, or none.  A price is wrong if it is
+    off by more than a billionth and by more than the last digit that a bar keeps.
+    Stored bars without a right one are not judged.
+    """
+    prices = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"s.{m}").alias("stored"), F.col(f"r.{m}").alias("expected"))
+                                 for m in BAR_METRICS]))
+    both = right.alias("r").join(stored.alias("s"), ["ticker", "date"], "left").select("ticker", "date", prices.alias("price"))
+    off = F.abs(F.col("stored").cast("double") - F.col("expected"))
+    wrong = F.col("stored").isNull() | ((off > 1e-9 * F.col("expected")) & (off > 1e-12))
+    return both.select("ticker", "date", "price.*").where(wrong)
 
 
 def reconcile_ticks(archived: DataFrame, stored: DataFrame) -> DataFrame:

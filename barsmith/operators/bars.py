@@ -66,7 +66,7 @@ def _order(ticks: DataFrame, side: str, tie_break: str) -> Column:
     raise ValueError(f"tie_break must be 'seq' or 'price', not {tie_break!r}")
 
 
-def daily_bars(ticks: DataFrame, tie_break: str = "seq") -> DataFrame:
+def daily_bars(ticks: DataFrame, tie_break: str = "seq", counted: bool = False) -> DataFrame:
     """One bar per (ticker, date): ``open, max, min, close`` of bid and of ask.
 
     ``tie_break="seq"`` (record ticks): open and close are the first and last
@@ -75,8 +75,9 @@ def daily_bars(ticks: DataFrame, tie_break: str = "seq") -> DataFrame:
     the highest price at the latest minute.  Max and min compare numbers.
     A day without ticks has no row.  Repeated identical ticks do not change
     any of these values, so record ticks need not be de-duplicated first.
+    ``counted`` adds the number of ``ticks``, where repeated ones do count.
     """
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("ticks")] if counted else []
     for side in SIDES:
         order = _order(ticks, side, tie_break)
         aggs += [
@@ -86,7 +87,7 @@ def daily_bars(ticks: DataFrame, tie_break: str = "seq") -> DataFrame:
             F.max_by(side, order).alias(f"close_{side}"),
         ]
     bars = ticks.groupBy("ticker", "date").agg(*aggs)
-    return bars.select("ticker", "date", *BAR_METRICS)
+    return bars.select("ticker", "date", *(["ticks"] if counted else []), *BAR_METRICS)
 
 
 def _long(wide: DataFrame, price: str, minute: str) -> DataFrame:

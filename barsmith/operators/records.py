@@ -129,6 +129,18 @@ def ticks_from_records(records: DataFrame, swap_sides: bool = False, dedupe: boo
     return distinct_records(ticks) if dedupe else ticks
 
 
+def unconverted_quotes(records: DataFrame) -> DataFrame:
+    """Good quotes of pairs without USD as ticks with their own prices, under the pair's first currency.
+
+    Tick stores of older releases hold them like this; ``records`` need only ``data``.
+    """
+    quotes = inspect_records(records).where(F.col("reason").isNull())
+    ticker, _, _ = usd_columns(F.col("instrument"), F.col("bid"), F.col("ask"))
+    minute = epoch_to_minute(F.col("time_us"))
+    return quotes.where(ticker.isNull()).select(
+        F.substring("instrument", 1, 3).alias("ticker"), minute.alias("minute_ts"), "bid", "ask", utc_date(minute).alias("date"))
+
+
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Rejected records, one per ``seq``: ``seq, partition_key, arrived_at, data, reason``."""
     rejected = classify_records(records).where(F.col("reason").isNotNull())

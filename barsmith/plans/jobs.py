@@ -21,12 +21,15 @@ from barsmith.operators import records as R
 from barsmith.operators import requests as Q
 from barsmith.operators import series as S
 from barsmith.session import shared_root
-from barsmith.sinks.bars import add_bars, read_stored_bars, write_daily_bars
-from barsmith.sinks.files import overwrite_partitions
+from barsmith.sinks.archive import write_raw_archive
+from barsmith.sinks.bars import add_bars, bars_as_doubles, read_stored_bars, write_daily_bars
+from barsmith.sinks.files import overwrite_partitions, read_store
+from barsmith.sinks.records import publish_records, published_records, unpublishable_responses
 from barsmith.sinks.ticks import overwrite_ticks, read_tick_store, rebalance_by_day
 from barsmith.sources.archive import parse_envelopes
 from barsmith.sources.bar_store import distinct_bars
-from barsmith.sources.tick_store import parse_tick_lines, read_ticks_csv, scan_day, scan_ticks
+from barsmith.sources.tick_store import parse_tick_lines, read_ticks_csv, scan_ticks
+from barsmith.streaming.ingest import store_verdicts
 
 
 def yesterday_utc() -> date:
@@ -65,7 +68,7 @@ def rollup_days(lines: DataFrame, bars_root: str, days: Sequence[date | str] | N
     late ticks).  Returns the stored rows of those days, prices as DOUBLE.
     """
     ticks = scan_ticks(lines, None, days) if days is not None else read_ticks_csv(lines)
-    return _store_bars(B.daily_bars(ticks, tie_break="price"), bars_root)
+    return _store_bars(B.daily_bars(ticks, tie_break="price"), bars_root, days or ())
 
 
 def rollup_tick_store(spark: SparkSession, tick_root: str, bars_root: str,
@@ -77,27 +80,23 @@ def rollup_tick_store(spark: SparkSession, tick_root: str, bars_root: str,
     ticks = read_tick_store(spark, tick_root)
     if days is not None:
         ticks = ticks.where(F.col("date").isin([date.fromisoformat(str(d)) for d in days]))
-    return _store_bars(B.daily_bars(ticks), bars_root)
+    return _store_bars(B.daily_bars(ticks), bars_root, days or ())
 
 
-def _store_bars(bars: DataFrame, bars_root: str) -> DataFrame:
-    """Write bars, replacing their days, and return the stored rows of just those days."""
+def _store_bars(bars: DataFrame, bars_root: str, wanted: Sequence[date | str] = ()) -> DataFrame:
+    """Write bars, replacing their days and the ``wanted`` ones, and return the stored rows of the days that have bars."""
     bars = bars.persist(StorageLevel.DISK_ONLY)
     try:
         days = [row.date for row in bars.select("date").distinct().collect()]
-        write_daily_bars(bars, bars_root)
+        write_daily_bars(bars, bars_root, wanted)
     finally:
         bars.unpersist()
     return read_stored_bars(bars.sparkSession, bars_root).where(F.col("date").isin(days) if days else F.lit(False))
 
 
 def daily_rollup(lines: DataFrame, bars_root: str, day: date | str | None = None) -> DataFrame:
-    """Build and store one UTC day's bars (default: yesterday); a rerun replaces the day."""
-    day = day if day is not None else yesterday_utc()
-    spark = lines.sparkSession
-    bars = B.daily_bars(scan_day(lines, day), tie_break="price")
-    write_daily_bars(bars, bars_root)
-    stored = read_stored_bars(spark, bars_root).where(F.col("date") == F.lit(date.fromisoformat(str(day))))
+    """Build and store one UTC day's bars (default: yesterday); a rerun replaces the day, also if its ticks are gone."""
+    stored = rollup_days(lines, bars_root, [day if day is not None else yesterday_utc()])
     return stored.select("ticker", "date", *[F.col(m).cast("double").alias(m) for m in B.BAR_METRICS])
 
 
@@ -161,7 +160,7 @@ def replay_archive_to_ticks(lines: DataFrame, tick_root: str) -> tuple[DataFrame
     overwrite_partitions(rebalance_by_day(archived_ticks(lines, seen)), tick_root, ["ticker", "date"])
     schema = "sequence_number string, minute_ts timestamp, bid double, ask double, ticker string, date date"
     stored = lines.sparkSession.read.schema(schema).parquet(tick_root)
-    return stored.select("sequence_number", "ticker", "minute_ts", "bid", "ask", "date"), seen.get["unreadable"]
+    return stored.select("sequence_number", "ticker", "minute_ts", "bid", "ask", "date"), 0 if lines.isEmpty() else seen.get["unreadable"]
 
 
 def reconcile_archive(archive: DataFrame, lines: DataFrame) -> DataFrame:
@@ -174,6 +173,71 @@ def reconcile_archive(archive: DataFrame, lines: DataFrame) -> DataFrame:
     return audit.reconcile_ticks(archived_ticks(archive).checkpoint(), read_ticks_csv(lines, keep_location=True).checkpoint())
 
 
+def mend_tick_store(archive: DataFrame, lines: DataFrame, tick_root: str, stray_root: str, bars_root: str) -> DataFrame:
+    """Mend a tick store from the raw archive of its feed, and the bars with it.
+
+    The mended store at ``tick_root`` holds every archived record once, and each
+    tick that only the store has.  Lines with prices that were never converted to
+    USD go to ``stray_root``, with path and line number.  Bars are rebuilt for all
+    days of either source; a ticker and day left without ticks keeps no bar.
+    Returns the stored bars with their number of ``ticks``.
+    """
+    spark = archive.sparkSession
+    shared_root(spark)
+    recorded = archived_ticks(archive).select("ticker", "minute_ts", "bid", "ask", "date").checkpoint()
+    envelopes = parse_envelopes(archive).where("readable").select("data")
+    strays = R.unconverted_quotes(envelopes).distinct().checkpoint()
+    stored = read_ticks_csv(lines, keep_location=True).checkpoint()
+    audit.without_match(stored, strays, keep="left_semi").write.mode("overwrite").parquet(stray_root)
+    unknown = audit.without_match(stored, recorded.unionByName(strays)).select(*recorded.columns).distinct()
+    ticks = recorded.unionByName(unknown)
+    overwrite_partitions(rebalance_by_day(ticks), tick_root, ["ticker", "date"])
+    mended = read_store(spark, tick_root, "minute_ts timestamp, bid double, ask double, ticker string, date date")
+    days = [row.date for row in stored.select("date").union(recorded.select("date")).distinct().collect()]
+    return _counted_bars(mended, "price", bars_root, days)
+
+
+def _counted_bars(ticks: DataFrame, tie_break: str, bars_root: str, days: Sequence[date] = ()) -> DataFrame:
+    """Store the bars of ``ticks``, replacing ``days``; returns them as stored, with their number of ticks."""
+    spark = ticks.sparkSession
+    bars = B.daily_bars(ticks, tie_break, counted=True).persist(StorageLevel.DISK_ONLY)
+    write_daily_bars(bars, bars_root, days)
+    return bars.select("ticker", "date", "ticks").join(bars_as_doubles(read_stored_bars(spark, bars_root)), ["ticker", "date"])
+
+
+def responses_to_bars(responses: DataFrame, root: str) -> DataFrame:
+    """The whole collection side in one job: responses become records, a raw archive, ticks in USD and daily bars.
+
+    Under ``root`` lie ``records``, ``unpublishable`` responses, ``archive``,
+    ``ticks``, ``rejects`` and ``bars``.  Every store takes only what it lacks, so
+    a second run adds nothing, and new responses extend the stores.  Returns the
+    stored bars with their number of ``ticks``.
+    """
+    spark = responses.sparkSession
+    publish_records(published_records(responses), f"{root}/records")
+    unpublishable_responses(responses).write.mode("overwrite").parquet(f"{root}/unpublishable")
+    published = spark.read.schema("response_id long, partition_key string, data string, published_at timestamp").parquet(f"{root}/records")
+    records = published.select(F.col("response_id").alias("seq"), "partition_key", "data", F.col("published_at").alias("arrived_at"))
+    verdicts = R.classify_records(records).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_raw_archive(verdicts.where("has_first_price"), f"{root}/archive")
+        store_verdicts(verdicts, f"{root}/ticks", f"{root}/rejects")
+    finally:
+        verdicts.unpersist()
+    return _counted_bars(read_tick_store(spark, f"{root}/ticks"), "seq", f"{root}/bars")
+
+
+def check_stored_bars(bars: DataFrame, lines: DataFrame, today: date | str | None = None) -> DataFrame:
+    """Prices of stored bars before ``today`` (default: the current UTC day) that the tick store's lines contradict.
+
+    See :func:`barsmith.operators.audit.wrong_bar_prices`.  Nothing is corrected;
+    rolling up the days listed does that.
+    """
+    today = date.fromisoformat(str(today)) if today is not None else datetime.now(timezone.utc).date()
+    right = B.daily_bars(read_ticks_csv(lines).where(F.col("date") < today), tie_break="price")
+    return audit.wrong_bar_prices(distinct_bars(bars), right)
+
+
 def date_bounds(start: str | None, end: str | None) -> tuple[Column, Column]:
     """Free-text bounds as DATE columns (null = unbounded)."""
     as_col = (lambda t: parse_date_bound(F.lit(t)) if t is not None else F.lit(None).cast("date"))
@@ -272,8 +336,6 @@ def publish_responses(spark: SparkSession, responses: DataFrame, target: str | N
     Returns (published records, unpublishable responses).  With ``target``
     the records are appended there.
     """
-    from barsmith.sinks.records import publish_records, published_records, unpublishable_responses
-
     published = published_records(responses)
     if target is not None:
         publish_records(published, target, fmt)

@@ -365,6 +365,61 @@ SELECT v.request_id, v.mode, v.status, a.series, a.date, a.minute_ts, a.local_ts
 FROM v LEFT JOIN answers a ON v.request_id = a.request_id
 """
 
+CHECK_STORED_BARS_SQL = TICK_LINE_TICKS + ",\nright_bars AS (" + ROLLUP_BARS.format(where="WHERE date < DATE '2024-04-01'") + "),\n" + f"""
+stored AS (SELECT DISTINCT upper(trim(ticker)) AS ticker, date, {_PRICES} FROM bar_history),
+prices AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT r.ticker, r.date, '{m}' AS metric, s.{m} AS stored, r.{m} AS expected FROM right_bars r LEFT JOIN stored s USING (ticker, date)"
+    for m in METRICS
+) + """)
+SELECT * FROM prices
+WHERE stored IS NULL OR (abs(CAST(stored AS DOUBLE) - expected) > 1e-9 * expected AND abs(CAST(stored AS DOUBLE) - expected) > 1e-12)
+"""
+
+CONVERT_CROSS_QUOTES_SQL = RECORD_TICKS + """,
+crosses AS (
+  SELECT seq, time_us, instrument[1:3] AS ticker, instrument[5:7] AS currency, bid, ask FROM good
+  WHERE regexp_full_match(instrument, '[A-Z]{3}_[A-Z]{3}') AND seq NOT IN (SELECT seq FROM ticks)
+),
+rated AS (
+  SELECT c.seq, arg_max(t, (t.time_us, t.seq)) AS rate
+  FROM crosses c JOIN ticks t ON t.ticker = c.currency AND t.time_us <= c.time_us GROUP BY c.seq
+)
+SELECT seq, ticker, make_timestamp(time_us - (time_us % 60000000)) AS minute_ts, bid * rate.swapped_bid AS bid,
+       ask * rate.swapped_ask AS ask, CAST(make_timestamp(time_us) AS DATE) AS date, rate.seq AS rate_seq
+FROM crosses LEFT JOIN rated USING (seq)
+"""
+
+RESPONSES_TO_BARS_SQL = PARSED_TICKS.replace("{records}", """(
+  SELECT response_id AS seq, body AS data, fetched_at AS arrived_at FROM api_responses WHERE json_valid(body)
+)""") + """
+SELECT ticker, date, count(*) AS ticks,
+       arg_min(bid, (minute_ts, seq)) AS open_bid, arg_min(ask, (minute_ts, seq)) AS open_ask,
+       max(bid) AS max_bid, max(ask) AS max_ask, min(bid) AS min_bid, min(ask) AS min_ask,
+       arg_max(bid, (minute_ts, seq)) AS close_bid, arg_max(ask, (minute_ts, seq)) AS close_ask
+FROM ticks GROUP BY ticker, date
+"""
+
+# A line of the store is a record's tick if both prices differ by less than a billionth.
+MEND_TICK_STORE_SQL = (
+    PARSED_TICKS.replace("{records}", ARCHIVED_RECORDS).replace("ticks AS (", "recorded AS (") + ",\n"
+    + PARSED_LINES.replace("{lines}", "archive_tick_lines").replace("{ticks}", "line_ticks") + """,
+known AS (
+  SELECT ticker, minute_ts, bid, ask FROM recorded
+  UNION ALL
+  SELECT instrument[1:3], make_timestamp(time_us - (time_us % 60000000)), bid, ask FROM good
+  WHERE NOT regexp_full_match(instrument, 'USD_[A-Z]{3}|[A-Z]{3}_USD')
+),
+ticks AS (
+  SELECT ticker, minute_ts, bid, ask, date FROM recorded
+  UNION ALL
+  SELECT DISTINCT ticker, minute_ts, bid, ask, date FROM line_ticks l WHERE NOT EXISTS (
+    SELECT 1 FROM known k WHERE k.ticker = l.ticker AND k.minute_ts = l.minute_ts
+      AND abs(k.bid - l.bid) < 1e-9 * l.bid AND abs(k.ask - l.ask) < 1e-9 * l.ask)
+)
+""" + ROLLUP_BARS.format(where="").replace("SELECT ticker, date,", "SELECT ticker, date, count(*) AS ticks,"))
+
+
 ORACLE_SQL: dict[str, str] = {
     "daily_bars": DAILY_BARS_SQL,
     "daily_bars_swapped": DAILY_BARS_SWAPPED_SQL,
@@ -406,4 +461,8 @@ ORACLE_SQL: dict[str, str] = {
     "last_24_hours_live": LAST_24_HOURS_LIVE_SQL,
     "archive_vs_ticks_reconciliation": ARCHIVE_VS_TICKS_SQL,
     "answer_requests_by_mode": ANSWER_REQUESTS_BY_MODE_SQL,
+    "check_stored_bars": CHECK_STORED_BARS_SQL,
+    "convert_cross_quotes": CONVERT_CROSS_QUOTES_SQL,
+    "responses_to_bars": RESPONSES_TO_BARS_SQL,
+    "mend_tick_store": MEND_TICK_STORE_SQL,
 }

@@ -12,6 +12,8 @@ under ``spark.checkpoint.dir`` and return what reads back from it.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from barsmith.operators import bars as B
 from barsmith.operators import records as R
 from barsmith.operators import requests as Q
 from barsmith.operators import series as S
+from barsmith.operators.crosses import convert_cross_quotes as convert_crosses
 from barsmith.plans import jobs as J
 from barsmith.schemas import BAR_METRICS, RECORDS
 from barsmith.session import run_folder, use_utc
@@ -43,7 +46,7 @@ from barsmith.streaming import ingest as SI
 from barsmith.streaming.bars import keep_bars_current as start_current_bars
 from barsmith.streaming.bars import stream_daily_bars as start_bar_stream
 from barsmith.streaming.consumer import run_consumer
-from barsmith.streaming.sources import read_record_stream as record_stream
+from barsmith.streaming.sources import stream_stored_records
 
 ROLLUP_DAY = "2024-02-14"
 
@@ -61,6 +64,14 @@ def _lines(spark, root):
     return _load(spark, root, "tick_lines")
 
 
+@lru_cache(maxsize=8)
+def _line_store(spark, root):
+    """The tick_lines table laid out by day: made once in a session, then shared by all queries for some days only."""
+    store = f"{run_folder(spark, 'line-store')}/lines"
+    T.lay_out_lines(_lines(spark, root), store)
+    return T.read_line_store(spark, store)
+
+
 def _bars(spark, root):
     return _load(spark, root, "bar_history")
 
@@ -70,17 +81,15 @@ def _record_ticks(spark, root, swap_sides=False, dedupe=False, keep=()):
 
 
 def _stream(spark, root):
-    """The quote_records table read as a record stream, some files per trigger."""
-    use_utc(spark)
-    # The pattern matches the table whether it is one file or a folder of part files.
-    return record_stream(spark, f"{root.rstrip('/')}/quote_records.parquet*", "parquet", max_files_per_trigger=16)
+    """The quote_records table read as a record stream, at most a million records per trigger."""
+    return stream_stored_records(_records(spark, root), f"{run_folder(spark, 'landing')}/records")
 
 
 # ---- rollups and the bar table ------------------------------------------------
 
 def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Roll one UTC day of the tick store into bars and store them (day 2024-02-14)."""
-    return J.daily_rollup(_lines(spark, root), run_folder(spark, "bars"), ROLLUP_DAY)
+    return J.daily_rollup(_line_store(spark, root), run_folder(spark, "bars"), ROLLUP_DAY)
 
 
 def rollup_all_days(spark: SparkSession, root: str) -> DataFrame:
@@ -141,12 +150,12 @@ def read_ticks_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_day(spark: SparkSession, root: str) -> DataFrame:
     """All instruments' ticks of 2024-02-14, from that day's files only."""
-    return T.scan_day(_lines(spark, root), ROLLUP_DAY)
+    return T.scan_day(_line_store(spark, root), ROLLUP_DAY)
 
 
 def scan_instrument_days(spark: SparkSession, root: str) -> DataFrame:
     """Ticks of EUR and JPY on 2024-02-13 and 2024-02-14, from those files only."""
-    return T.scan_instrument_days(_lines(spark, root), ["eur", "JPY"], ["2024-02-13", "2024-02-14"])
+    return T.scan_instrument_days(_line_store(spark, root), ["eur", "JPY"], ["2024-02-13", "2024-02-14"])
 
 
 def compact_tick_store(spark: SparkSession, root: str) -> DataFrame:
@@ -165,6 +174,18 @@ def archive_vs_ticks_reconciliation(spark: SparkSession, root: str) -> DataFrame
     return J.reconcile_archive(_load(spark, root, "archive_lines"), _load(spark, root, "archive_tick_lines"))
 
 
+def mend_tick_store(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of the archive's tick store after lost ticks returned and repeated and unconverted lines went."""
+    out = run_folder(spark, "mended")
+    return J.mend_tick_store(_load(spark, root, "archive_lines"), _load(spark, root, "archive_tick_lines"),
+                             f"{out}/ticks", f"{out}/strays", f"{out}/bars")
+
+
+def check_stored_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Every wrong or missing price of the stored bars before 2024-04-01, with the right one beside it."""
+    return J.check_stored_bars(_bars(spark, root), _lines(spark, root), "2024-04-01")
+
+
 def minute_series(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute mean bid and ask of every ticker, with US/Pacific local time."""
     return J.minute_series(T.read_ticks_csv(_lines(spark, root)))
@@ -172,7 +193,7 @@ def minute_series(spark: SparkSession, root: str) -> DataFrame:
 
 def last_24_hours(spark: SparkSession, root: str) -> DataFrame:
     """EUR and JPY by minute over the 24 hours before 2024-03-15 12:00 UTC."""
-    return J.last_24_hours(_lines(spark, root), "eur", "jpy", "2024-03-15 12:00:00")
+    return J.last_24_hours(_line_store(spark, root), "eur", "jpy", "2024-03-15 12:00:00")
 
 
 def last_24_hours_live(spark: SparkSession, root: str) -> DataFrame:
@@ -184,14 +205,14 @@ def last_24_hours_live(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_window(spark: SparkSession, root: str) -> DataFrame:
     """Every ticker's minutes in (2024-02-19 00:00, 2024-02-20 00:00], from two days' files."""
-    ticks = T.scan_ticks(_lines(spark, root), None, ["2024-02-19", "2024-02-20"])
+    ticks = T.scan_ticks(_line_store(spark, root), None, ["2024-02-19", "2024-02-20"])
     means = B.minute_mean(S.trailing_window(ticks, "2024-02-20 00:00:00"))
     return means.select("ticker", "minute_ts", "bid", "ask")
 
 
 def union_days(spark: SparkSession, root: str) -> DataFrame:
     """EUR's minutes of 2024-02-19 followed by those of 2024-02-20."""
-    lines = _lines(spark, root)
+    lines = _line_store(spark, root)
     yesterday = J.day_minutes(lines, "EUR", "2024-02-19").withColumn("day", F.lit("yesterday"))
     today = J.day_minutes(lines, "EUR", "2024-02-20").withColumn("day", F.lit("today"))
     return S.union_days(yesterday, today)
@@ -199,7 +220,7 @@ def union_days(spark: SparkSession, root: str) -> DataFrame:
 
 def overlay_instruments(spark: SparkSession, root: str) -> DataFrame:
     """EUR's and XAU's minutes of 2024-02-20 stacked, each on its own time axis."""
-    lines = _lines(spark, root)
+    lines = _line_store(spark, root)
     return S.overlay_instruments(J.day_minutes(lines, "EUR", "2024-02-20"),
                                  J.day_minutes(lines, "XAU", "2024-02-20"))
 
@@ -226,6 +247,11 @@ def normalize_to_usd_swapped(spark: SparkSession, root: str) -> DataFrame:
     return R.normalize_to_usd(R.extract_quote(_records(spark, root)), swap_sides=True)
 
 
+def convert_cross_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes of pairs without USD as USD ticks, through the second currency's dollar price at that moment."""
+    return convert_crosses(_records(spark, root))
+
+
 def epoch_to_minute(spark: SparkSession, root: str) -> DataFrame:
     """Each quote's epoch microseconds and its UTC minute."""
     quotes = R.extract_quote(_records(spark, root))
@@ -378,7 +404,7 @@ def fan_out_stream(spark: SparkSession, root: str) -> DataFrame:
                f"{out}/checkpoints", "availableNow").await_all()
     archived = SI.read_archive_sink(spark, f"{out}/archive").select("seq", F.lit(True).alias("archived"))
     ticked = read_tick_store(spark, f"{out}/ticks").select("seq", F.lit(None).cast("string").alias("reason"))
-    rejected = spark.read.parquet(f"{out}/rejects").select("seq", "reason")
+    rejected = SI.read_rejects(spark, f"{out}/rejects").select("seq", "reason")
     outcomes = ticked.unionByName(rejected)
     joined = outcomes.join(archived, "seq", "left")
     return joined.select("seq", F.coalesce(F.col("archived"), F.lit(False)).alias("archived"),
@@ -422,6 +448,11 @@ def publish_responses(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/records")
 
 
+def responses_to_bars(spark: SparkSession, root: str) -> DataFrame:
+    """From fetched responses to stored daily bars, through published records, the archive and the tick store."""
+    return J.responses_to_bars(_load(spark, root, "api_responses"), run_folder(spark, "collected"))
+
+
 # ---- stored bars and the query form ----------------------------------------------
 
 def select_instruments(spark: SparkSession, root: str) -> DataFrame:
@@ -488,7 +519,8 @@ def answer_historical_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_daily_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every last-24-hours request answered with its own request time as now."""
-    return J.answer_daily_requests(_load(spark, root, "query_requests"), T.read_ticks_csv(_lines(spark, root)))
+    requests = _load(spark, root, "query_requests")
+    return J.answer_daily_requests(requests, T.read_ticks_csv(Q.requested_lines(requests, _line_store(spark, root))))
 
 
 def answer_requests_by_mode(spark: SparkSession, root: str) -> DataFrame:

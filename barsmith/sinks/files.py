@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,6 +18,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_store(spark: SparkSession, root: str, schema, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """A store with its declared schema; one that nothing was written to yet has no rows."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(**(options or {})).format(fmt).load(root)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what a folder holds, in order; none if it doesn't exist."""
+    if not path_exists(spark, folder):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return sorted(status.getPath().getName() for status in found)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, if there is none."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(p)
+
+
 def touched_partitions_filter(batch: DataFrame, partition_cols: Sequence[str]) -> F.Column:
     """Predicate selecting the partitions a batch writes to.
 
@@ -31,37 +54,98 @@ def touched_partitions_filter(batch: DataFrame, partition_cols: Sequence[str]) -
     return reduce(lambda a, b: a & b, conds)
 
 
+def reach_of_batch(batch: DataFrame, key: str, partition_cols: Sequence[str]) -> F.Column:
+    """Predicate for the stored rows that can equal one of the batch in ``key``: its partitions, from its lowest key to its highest.
+
+    Both reach the Parquet scan, which leaves out partitions and, by their
+    statistics, row groups.
+    """
+    found = batch.agg(F.min(key).alias("low"), F.max(key).alias("high"), *[F.collect_set(c).alias(c) for c in partition_cols]).first()
+    within = F.col(key).between(F.lit(found["low"]), F.lit(found["high"]))
+    return reduce(lambda a, b: a & b, [F.col(c).isin(found[c]) for c in partition_cols], within)
+
+
 def append_new_rows(batch: DataFrame, target: str, key: Sequence[str], partition_cols: Sequence[str],
                     fmt: str = "parquet", read_schema=None, write_options: dict | None = None,
                     layout=None) -> int:
     """Append the batch's rows whose ``key`` the target lacks; returns rows appended.
 
-    Only the partitions the batch touches are read from the target, so an
-    append costs the size of the batch, not of the whole store.
+    The last column of ``key`` numbers the rows.  Only stored rows within the
+    batch's reach are read, and of them only the key, so an append costs the size
+    of the batch, not of the store.  For text formats the keys lie in a Parquet
+    table of their own (:class:`KeyTable`), so no stored line is parsed again.
     """
     spark = batch.sparkSession
     batch = batch.dropDuplicates(list(key)).persist(StorageLevel.DISK_ONLY)
     fresh = batch
+    keys = KeyTable(spark, target, key, partition_cols, fmt, read_schema, write_options) if fmt != "parquet" else None
     try:
         if path_exists(spark, target):
-            reader = spark.read.format(fmt)
-            if read_schema is not None:
-                reader = reader.schema(read_schema)
-            existing = reader.load(target)
-            if partition_cols:
-                existing = existing.where(touched_partitions_filter(batch, partition_cols))
-            fresh = batch.join(existing.select(*key), list(key), "left_anti").persist(StorageLevel.DISK_ONLY)
+            stored = keys.read() if keys else spark.read.schema(read_schema or batch.schema).parquet(target)
+            known = stored.where(reach_of_batch(batch, key[-1], partition_cols)).select(*key)
+            fresh = batch.join(known, list(key), "left_anti").persist(StorageLevel.DISK_ONLY)
         added = fresh.count()
         writer = (fresh if layout is None else layout(fresh)).write.mode("append").format(fmt).options(**(write_options or {}))
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
+        if keys:
+            keys.announce(fresh)
         writer.save(target)
+        if keys:
+            keys.confirm(fresh)
         return added
     finally:
         fresh.unpersist()
         batch.unpersist()
 
 
+class KeyTable:
+    """Keys of the rows in a store of text files, as Parquet in its ``_keys`` folder, which readers of the store skip.
+
+    An append announces its keys, writes its rows and then adds the keys to the
+    table.  If it fails in between, the next append looks into the store for the
+    announced keys.  A store has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, key: Sequence[str], partition_cols: Sequence[str],
+                 fmt: str, schema, options: dict | None):
+        self.spark, self.store, self.key, self.partition_cols = spark, store, list(key), list(partition_cols)
+        self.root, self.id = f"{store.rstrip('/')}/_keys", uuid.uuid4().hex
+        self.reader = spark.read.format(fmt).schema(schema).options(**(options or {}))
+        self.key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema if f.name in self.key)
+
+    def read(self) -> DataFrame:
+        """The stored keys, after those of a store without a table or of a failed append have been added."""
+        if not path_exists(self.spark, f"{self.root}/stored"):
+            self._add(self.reader.load(self.store).select(*self.key))
+        for name in child_names(self.spark, f"{self.root}/announced"):
+            announced = f"{self.root}/announced/{name}"
+            if not path_exists(self.spark, f"{announced}/_settled"):
+                lost = self.spark.read.schema(self.key_schema).parquet(announced).persist(StorageLevel.DISK_ONLY)
+                rows = self.reader.load(self.store).where(reach_of_batch(lost, self.key[-1], self.partition_cols)).select(*self.key)
+                known = self._stored().where(reach_of_batch(lost, self.key[-1], self.partition_cols))
+                self._add(rows.join(lost, self.key, "left_semi").join(known, self.key, "left_anti"))
+                lost.unpersist()
+                touch(self.spark, f"{announced}/_settled")
+        return self._stored()
+
+    def announce(self, rows: DataFrame) -> None:
+        """Say which rows are about to be written."""
+        rows.select(*self.key).write.parquet(f"{self.root}/announced/{self.id}")
+
+    def confirm(self, rows: DataFrame) -> None:
+        """Add the keys of the rows now written."""
+        self._add(rows.select(*self.key))
+        touch(self.spark, f"{self.root}/announced/{self.id}/_settled")
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self.key_schema).parquet(f"{self.root}/stored")
+
+    def _add(self, keys: DataFrame) -> None:
+        writer = keys.write.mode("append")
+        (writer.partitionBy(*self.partition_cols) if self.partition_cols else writer).parquet(f"{self.root}/stored")
+
+
 def overwrite_partitions(df: DataFrame, target: str, partition_cols: Sequence[str], fmt: str = "parquet",
                          write_options: dict | None = None) -> None:
     """Replace exactly the partitions present in ``df`` (others are left alone)."""

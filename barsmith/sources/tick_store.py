@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.numbers import positive_finite
 from barsmith.functions.text import strip_ws
 from barsmith.functions.times import parse_tick_minute, utc_date
+from barsmith.sinks.files import overwrite_partitions, read_store
 
 
 def _day_folder(day: date | str) -> str:
@@ -30,29 +33,40 @@ def _day_folder(day: date | str) -> str:
     return f"{d.year:04d}/{d.month:02d}/{d.day:02d}"
 
 
-def folder_filter(tickers: Iterable[str] | None = None, days: Iterable[date | str] | None = None) -> Column | None:
-    """Predicate on ``path`` that keeps only the files of the given tickers and days.
+def lay_out_lines(lines: DataFrame, root: str) -> None:
+    """Store a table of lines by the day of their files, sorted by the files' tickers, so that scans read little else.
 
-    Built from plain substring tests so the Parquet reader can evaluate it
-    while scanning a table of lines.
+    Adds ``file_ticker`` and the partition column ``file_day``.  A day written
+    again is replaced.  Lines whose path names no day are kept without one.
     """
-    tickers = [t.strip().upper() for t in tickers] if tickers is not None else None
-    days = [_day_folder(d) for d in days] if days is not None else None
+    place = r"([^/]+)/(\d{4})/(\d{2})/(\d{2})/[^/]*\z"
+    ticker, *day = (F.regexp_extract("path", place, i) for i in range(1, 5))
+    placed = lines.select("path", "line_no", "line", ticker.alias("file_ticker"), F.try_to_date(F.concat_ws("-", *day), "yyyy-MM-dd").alias("file_day"))
+    overwrite_partitions(placed.hint("rebalance", "file_day").sortWithinPartitions("file_day", "file_ticker"), root, ["file_day"])
+
+
+def read_line_store(spark: SparkSession, root: str) -> DataFrame:
+    """Lines as :func:`lay_out_lines` stored them; every scan below takes them in place of a table of lines."""
+    return read_store(spark, root, "path string, line_no int, line string, file_ticker string, file_day date")
+
+
+def in_files_of(lines: DataFrame, tickers: list[str] | None, days: list[date] | None) -> DataFrame:
+    """The lines in files of the given tickers and days (``None``: all).
+
+    A line store skips whole partitions by day, and row groups by ticker.  In a
+    plain table of lines the path is tested.
+    """
+    if "file_day" in lines.columns:
+        if days is not None:
+            lines = lines.where(F.col("file_day").isin(days))
+        return lines.where(F.col("file_ticker").isin(tickers)) if tickers is not None else lines
     if tickers is None and days is None:
-        return None
-    if tickers is None:
-        parts = [f"/{d}/" for d in days]
-    elif days is None:
-        parts = [f"/{t}/" for t in tickers]
-    else:
-        parts = [f"/{t}/{d}/" for t in tickers for d in days]
-    if not parts:
-        return F.lit(False)
-    cond = None
-    for p in parts:
-        c = F.col("path").contains(p)
-        cond = c if cond is None else (cond | c)
-    return cond
+        return lines
+    folders = [[name] if name else [] for name in ([""] if tickers is None else tickers)]
+    if days is not None:
+        folders = [[*names, _day_folder(day)] for names in folders for day in days]
+    parts = [F.col("path").contains(f"/{'/'.join(names)}/") for names in folders]
+    return lines.where(reduce(or_, parts, F.lit(False)))
 
 
 def file_globs(root: str, tickers: Iterable[str] | None = None, days: Iterable[date | str] | None = None) -> list[str]:
@@ -139,15 +153,12 @@ def scan_ticks(lines: DataFrame, tickers: Iterable[str] | None = None,
                days: Iterable[date | str] | None = None) -> DataFrame:
     """Ticks of chosen tickers (any case) and UTC days; ``None`` means all.
 
-    Only the chosen files are read (a predicate on ``path``), and each line
-    must itself carry a chosen ticker and day.
+    Only lines of the chosen files are parsed (see :func:`in_files_of`), and each
+    line must itself carry a chosen ticker and day.
     """
     tickers = [t.strip().upper() for t in tickers] if tickers is not None else None
     days = [date.fromisoformat(str(d)) for d in days] if days is not None else None
-    cond = folder_filter(tickers, days)
-    if cond is not None:
-        lines = lines.where(cond)
-    ticks = read_ticks_csv(lines)
+    ticks = read_ticks_csv(in_files_of(lines, tickers, days))
     if tickers is not None:
         ticks = ticks.where(F.col("ticker").isin(tickers))
     if days is not None:

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from barsmith.operators import bars as B
+from barsmith.operators.requests import requested_lines
 from barsmith.plans import jobs as J
 from barsmith.session import use_utc
 from barsmith.sinks.bars import read_stored_bars, write_daily_bars
@@ -78,6 +79,31 @@ def test_instrument_days_prune_on_ticker_and_day(spark):
     assert T.scan_instrument_days(lines, ["EUR"], ["2030-01-01"]).count() == 0
 
 
+def test_a_line_store_reads_only_the_partitions_asked_for(spark):
+    use_utc(spark)
+    lines = read_table(spark, tables_dir("sf0.01"), "tick_lines").where("path LIKE '%/2024/02/1%'")
+    root = f"{tempfile.mkdtemp(prefix='lines-')}/store"
+    for _ in range(2):
+        T.lay_out_lines(lines, root)
+    store = T.read_line_store(spark, root)
+    assert sorted(store.select(*lines.columns).collect()) == sorted(lines.collect())
+
+    chosen = T.scan_instrument_days(store, ["eur", "JPY"], ["2024-02-13", "2024-02-14"])
+    assert sorted(chosen.collect()) == sorted(T.scan_instrument_days(lines, ["eur", "JPY"], ["2024-02-13", "2024-02-14"]).collect())
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [file_day" in plan and "In(file_ticker, [EUR,JPY])" in plan
+    assert {row.path.split("file_day=")[1][:10] for row in store.where("file_day = '2024-02-13'").select("_metadata.file_path").distinct()
+            .withColumnRenamed("file_path", "path").collect()} == {"2024-02-13"}
+
+    # Made-up requests; their days are only known while the query runs.
+    requests = spark.createDataFrame([(1, "eur", "no_thanks", "daily", datetime(2024, 2, 13, 12)), (2, "jpy", None, "historical", datetime(2024, 2, 16))],
+                                     "request_id long, instrument_one string, instrument_two string, data_range string, requested_at timestamp")
+    asked = requested_lines(requests, store)
+    assert sorted(asked.select("path", "line_no").collect()) == sorted(
+        lines.where("path RLIKE '/EUR/2024/02/1[23]/'").select("path", "line_no").collect())
+    assert "dynamicpruning" in asked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rollup_all_days_equals_each_day_and_reruns_cleanly(spark):
     lines = read_table(spark, tables_dir("sf0.01"), "tick_lines")
     root = tempfile.mkdtemp(prefix="bars-")
