@@ -19,6 +19,8 @@ BINS = 1 << 16
 SMOOTHING = 10.0
 #: Lowest mean log-likelihood ratio of a document that is kept.
 THRESHOLD = -0.1
+#: Trusted documents that the model learns from; their ids are sent to every task.
+MOST_TRUSTED = 200_000
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _NOT_WHITE = r"[^\x20\x09-\x0D]"
@@ -49,16 +51,27 @@ def _bin(gram: Column, bins: int) -> Column:
     return F.pmod(gram, F.lit(bins)).cast("int")
 
 
-def likelihood_model(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> DataFrame:
+def chosen_ids(trusted: DataFrame, most: int) -> DataFrame:
+    """Distinct ``doc_id`` of trusted documents: all of them, or about ``most``, picked by a hash of the id."""
+    ids = trusted.select("doc_id").where("doc_id IS NOT NULL")
+    count = ids.agg(F.approx_count_distinct("doc_id")).first()[0]
+    if count > most:
+        ids = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * most / count))
+    return ids.distinct()
+
+
+def likelihood_model(docs: DataFrame, trusted: DataFrame, bins: int = BINS, most_trusted: int = MOST_TRUSTED) -> DataFrame:
     """One row, ``ratios``: per bin, the log of its share in trusted documents over its share in all.
 
     ``trusted`` holds the ``doc_id`` of trusted documents; repeated and null ids
-    there count once and never.  Counts cover every word of every document.
-    Raw counts are scaled to the size of the trusted part, and both are
-    smoothed, so that n-grams that are as frequent in either count as 0.
+    there count once and never.  About ``most_trusted`` of them are learned from,
+    so their ids fit every task and no text is shuffled to find them.  The raw
+    counts cover every word of every document.  They are scaled to the size of the
+    trusted part, and both are smoothed, so that n-grams that are as frequent in
+    either count as 0.
     """
-    chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("is_trusted", F.lit(1))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    chosen = chosen_ids(trusted, most_trusted).withColumn("is_trusted", F.lit(1))
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
     hashed = marked.select(
         F.coalesce("is_trusted", F.lit(0)).alias("is_trusted"), _once(_word_hashes(words_of(F.col("text"))), "words")
     )
