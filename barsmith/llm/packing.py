@@ -9,12 +9,14 @@ form a bucket from which a trainer draws its batches.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from string import punctuation
 from struct import pack
 from unicodedata import is_normalized
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,21 +31,37 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        self._stems = WordIds(
-            lambda words: [
-                pack(f"<{len(word.ids)}I", *word.ids)
-                for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            ]
-        )
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        names = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._ends_word = np.zeros(max(names.values()) + 1, bool)
+        self._ends_word[[number for name, number in names.items() if name.endswith("</w>")]] = True
+        self._stems = WordIds(self._encode_stems)
         self._words = WordIds(self._encode_words)
 
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        """Ids of stems.  All that are only letters are encoded as one text: each ends with the one token that ends a word."""
+        letters = [stem for stem in stems if stem.lower().isalpha()]
+        ids = np.array(self._tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
+        if len(ends) != len(letters):  # letters to Python that the tokenizer doesn't know as such
+            return self._encode_each(stems)
+        data = ids.tobytes()
+        found = dict(zip(letters, (data[a:b] for a, b in zip([0, *ends], ends))))
+        others = [stem for stem in stems if stem not in found]
+        found.update(zip(others, self._encode_each(others)))
+        return [found[stem] for stem in stems]
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [pack(f"<{len(word.ids)}I", *word.ids) for word in encoded]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words; marks after letters are tokens of their own, whatever the letters are."""
         stems = [word.rstrip(punctuation) for word in words]
-        stems = [stem if stem.isalpha() else word for stem, word in zip(stems, words)]
+        # A capital letter may turn into a small one and a mark, which joins the marks after it.
+        stems = [stem if stem.lower().isalpha() else word for stem, word in zip(stems, words)]
         marks = self._stems.each([word[len(stem) :] for stem, word in zip(stems, words)])
         return [stem + mark for stem, mark in zip(self._stems.each(stems), marks)]
 
@@ -79,6 +97,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_token: int = 2, longest:
     its own, null ids included; other columns are left out.  There is no
     shuffle: a piece's sequence id follows from its place in the scan.
     """
+    return _pieces(docs, tokenizer, end_token, longest, bytes, "tokens", "binary")
+
+
+def checksum_pieces(docs: DataFrame, tokenizer: str, end_token: int = 2, longest: int = 4096) -> DataFrame:
+    """The rows of :func:`pack_documents` with the CRC-32 of each piece's tokens, ``ids_crc32``, in place of the tokens."""
+    return _pieces(docs, tokenizer, end_token, longest, crc32, "ids_crc32", "long")
+
+
+def _pieces(docs: DataFrame, tokenizer: str, end_token: int, longest: int, made: Callable[[bytes], bytes | int], name: str, kind: str) -> DataFrame:
+    """The pieces of all documents, with what is ``made`` of each one's ids in the column ``name``."""
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
 
@@ -91,25 +119,24 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_token: int = 2, longest:
             for first in range(0, batch.num_rows, rows):
                 part = batch.slice(first, rows)
                 documents, starts, lengths, pieces, totals = [], [], [], [], []
-                for i, text in enumerate(part.column(1)):
-                    ids = words.encode(text.as_py() or "") + end
+                for i, text in enumerate(part.column(1).to_pylist()):
+                    ids = words.encode(text or "") + end
                     at = 0
                     for length in binary_lengths(len(ids) // 4, longest):
                         documents.append(i)
                         starts.append(at)
                         lengths.append(length)
-                        pieces.append(ids[4 * at : 4 * (at + length)])
+                        pieces.append(made(ids[4 * at : 4 * (at + length)]))
                         totals.append(len(ids) // 4)
                         at += length
+                columns = (starts, pa.int64()), (lengths, pa.int64()), (pieces, pa.binary() if kind == "binary" else pa.int64()), (totals, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(documents, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())],
-                    names=["doc_id", "start", "length", "tokens", "doc_tokens"],
+                    [part.column(0).take(pa.array(documents, pa.int64())), *(pa.array(*column) for column in columns)],
+                    names=["doc_id", "start", "length", name, "doc_tokens"],
                 )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    pieces = docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, start long, length long, tokens binary, doc_tokens long"
-    )
+    of_id = docs.schema["doc_id"].dataType.simpleString()
+    pieces = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {of_id}, start long, length long, {name} {kind}, doc_tokens long")
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 

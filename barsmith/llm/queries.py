@@ -41,10 +41,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as power-of-two training sequences: where each piece lies, with a checksum of its ids."""
-    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = packing.checksum_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,11 +27,9 @@ class WordIds:
 
     def each(self, words: list[str]) -> list[bytes]:
         """Ids of every word."""
-        found = list(map(self._recent.get, words))
-        if None in found:
-            self._add({word for word, ids in zip(words, found) if ids is None}, words)
-            found = list(map(self._recent.__getitem__, words))
-        return found
+        if new := set(words).difference(self._recent):
+            self._add(new, words)
+        return list(map(self._recent.__getitem__, words))
 
     def _add(self, new: set[str], words: list[str]) -> None:
         if len(self._recent) + len(new) > REMEMBERED_WORDS and self._recent:
