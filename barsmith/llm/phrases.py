@@ -92,7 +92,7 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
     units = Words(window)
     repeats = repeated_starts(docs, units, lambda passages: locate_phrases(passages, window), within=False)
 
-    def rewrite(text: str, start: list[bytes] | None, count: list[bytes] | None) -> tuple[int, int, str]:
+    def rewrite(text: str, start: bytes | None, count: bytes | None) -> tuple[int, int, str]:
         words = kept = units.split(text)
         if start:
             gone = covered_units(start, count, len(words), window)

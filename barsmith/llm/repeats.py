@@ -192,6 +192,7 @@ def schema(kinds: dict[str, str], *first: str) -> str:
 #: A stretch: its key, document (id and hash of the text), first window start and number of window starts.
 STRETCH = {"key": "<u8", "doc": "<i8", "text": "<i8", "start": "<u4", "count": "<u4"}
 FOUND = {"start": "<u4", "count": "<u4"}
+PLACE = {"doc": "<i8", "text": "<i8", **FOUND}
 
 
 def by_document(columns: Columns, kinds: dict[str, str]) -> pa.RecordBatch:
@@ -243,7 +244,7 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
 
 
 def rewritten_documents(
-    docs: DataFrame, repeats: DataFrame, rewrite: Callable[[str, list[bytes] | None, list[bytes] | None], tuple], made: str
+    docs: DataFrame, repeats: DataFrame, rewrite: Callable[[str, bytes | None, bytes | None], tuple], made: str
 ) -> DataFrame:
     """Join documents with their repeated windows and rewrite each text.
 
@@ -280,6 +281,8 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
     crowd = CROWD
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_of = lambda key: (mix(key.view("<u8")) % np.uint64(shards)).astype(np.int32)
+    # Copies of one text are spread by their ids.
+    document_shard = lambda columns: shard_of(mix(columns["doc"].view("<u8")) ^ columns["text"].view("<u8"))
 
     def deal_keys(columns: Columns, content: np.ndarray, repeats_itself: np.ndarray) -> pa.RecordBatch:
         # Of a key that repeats here, one goes to the key's shard; the others are known to repeat and go by document.
@@ -292,7 +295,7 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
         different = repeated[np.unique(content[repeated], return_index=True)[1]]
         kinds = np.zeros(len(again), "<u4")
         kinds[first] = np.maximum(1, np.bincount(inverse[different], minlength=len(first)))
-        return pack(columns | {"again": again | repeats_itself, "kinds": kinds}, np.where(other, shard_of(columns["text"]), shard_of(columns["key"])))
+        return pack(columns | {"again": again | repeats_itself, "kinds": kinds}, np.where(other, document_shard(columns), shard_of(columns["key"])))
 
     def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -370,10 +373,10 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
                     earlier = first < (doc, s) if within else first[0] < doc
                     rows.append((k, doc, text_id, s, c, b"" if earlier else text))
                 if len(rows) > ROWS:
-                    yield _pack_texts(rows, shard_of)
+                    yield _pack_texts(rows, shard_of, document_shard)
                     rows = []
             if rows:
-                yield _pack_texts(rows, shard_of)
+                yield _pack_texts(rows, shard_of, document_shard)
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)
@@ -381,7 +384,13 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
         if not len(columns["key"]):
             return
         data = b"".join(x.as_py() for b in parts for x in b.column(b.num_columns - 1))
-        yield _repeats(columns, data, units, compare, within)
+        found = _repeats(columns, data, units, compare, within)
+        yield pack(found, document_shard(found))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = unpack(list(batches), PLACE)
+        if len(columns["doc"]):
+            yield by_document(columns, FOUND)
 
     keyed = keyed_documents(docs).select("doc", "text_id", "body")
     dealt, lists = schema(STRETCH, "shard int") + ", again binary, kinds binary", schema({"key": "", **FOUND}, "doc long", "text_id long")
@@ -399,15 +408,18 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
     windows = crowded.mapInArrow(find_windows, dealt).repartitionById(shards, "shard").withColumn("crowds", F.array().cast("array<binary>"))
     texts = with_text(keys.mapInArrow(keep_repeated, lists).unionByName(windows.mapInArrow(keep_repeated, lists)))
     cuts = texts.mapInArrow(cut, schema(STRETCH, "shard int") + ", size binary, data binary").repartitionById(shards, "shard")
-    repeats = cuts.mapInArrow(find_repeats, schema(FOUND, "doc long", "text_id long"))
-    return repeats.groupBy("doc", "text_id").agg(*(F.collect_list(name).alias(name) for name in ("start", "count")))
+    # What all shards found in a document meets in one place before it becomes a row.
+    repeats = cuts.mapInArrow(find_repeats, schema(PLACE, "shard int")).repartitionById(shards, "shard")
+    return repeats.mapInArrow(combine, schema(FOUND, "doc long", "text_id long"))
 
 
-def _pack_texts(rows: list[tuple[int, int, int, int, int, bytes]], shard_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+def _pack_texts(
+    rows: list[tuple[int, int, int, int, int, bytes]], shard_of: Callable[[np.ndarray], np.ndarray], document_shard: Callable[[Columns], np.ndarray]
+) -> pa.RecordBatch:
     key, doc, text_id, start, count, texts = zip(*rows)
     columns = {name: np.array(x, kind) for (name, kind), x in zip(STRETCH.items(), (key, doc, text_id, start, count))}
     columns["size"] = np.fromiter(map(len, texts), "<u4", len(texts))
-    shard = np.where(columns["size"] > 0, shard_of(columns["key"]), shard_of(columns["text"]))
+    shard = np.where(columns["size"] > 0, shard_of(columns["key"]), document_shard(columns))
     packed = pack(columns, shard)
     order = np.argsort(shard, kind="stable")
     limits = np.append(np.unique(shard[order], return_index=True)[1], len(order)).tolist()
@@ -416,8 +428,18 @@ def _pack_texts(rows: list[tuple[int, int, int, int, int, bytes]], shard_of: Cal
     return pa.RecordBatch.from_arrays([*packed.columns, pa.array(data, pa.binary())], names=[*packed.schema.names, "data"])
 
 
-def _repeats(columns: Columns, data: bytes, units: Units, compare: Compare, within: bool) -> pa.RecordBatch:
-    """Runs of repeated window starts in all stretches of a shard."""
+def _runs(doc: np.ndarray, text: np.ndarray, start: np.ndarray) -> Columns:
+    """Windows as runs of neighbouring ones."""
+    order = np.lexsort((start, text, doc))
+    doc, text, start = doc[order], text[order], start[order]
+    follows = (doc[1:] == doc[:-1]) & (text[1:] == text[:-1]) & (start[1:] - start[:-1] <= 1)
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(doc)), bool), ~follows]))
+    last = np.append(first[1:], len(doc))[: len(first)] - 1
+    return {"doc": doc[first], "text": text[first], "start": start[first], "count": start[last] - start[first] + 1}
+
+
+def _repeats(columns: Columns, data: bytes, units: Units, compare: Compare, within: bool) -> Columns:
+    """Runs of repeated window starts in all stretches of a shard, as ``PLACE``."""
     doc, start, count = columns["doc"], columns["start"].astype(np.int64), columns["count"].astype(np.int64)
     ends = np.cumsum(columns["size"], dtype=np.int64)
     copies = columns["size"] == 0  # found to repeat before they were sent
@@ -438,22 +460,14 @@ def _repeats(columns: Columns, data: bytes, units: Units, compare: Compare, with
     place = by_passage[np.repeat(left, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
     single = own[place]
     whole = np.concatenate([np.flatnonzero(copies), own[later]])
-    rows = np.concatenate([whole, single])
-    return by_document(
-        {
-            "doc": doc[rows],
-            "text": columns["text"][rows],
-            "start": np.concatenate([start[whole], start[single] + np.repeat(offset, times)]).astype("<u4"),
-            "count": np.concatenate([count[whole], np.ones(len(single), np.int64)]).astype("<u4"),
-        },
-        FOUND,
-    )
+    runs = _runs(doc[single], columns["text"][single], start[single] + np.repeat(offset, times))
+    wholes = {"doc": doc[whole], "text": columns["text"][whole], "start": start[whole], "count": count[whole]}
+    return {name: np.concatenate([wholes[name], runs[name]]).astype(kind) for name, kind in PLACE.items()}
 
 
-def covered_units(starts: list[bytes] | None, counts: list[bytes] | None, size: int, window: int) -> np.ndarray:
+def covered_units(starts: bytes, counts: bytes, size: int, window: int) -> np.ndarray:
     """Which of a document's units lie in a repeated window."""
-    start = np.frombuffer(b"".join(starts or ()), "<u4").astype(np.int64)
-    count = np.frombuffer(b"".join(counts or ()), "<u4").astype(np.int64)
+    start, count = (np.frombuffer(data, "<u4").astype(np.int64) for data in (starts, counts))
     change = np.zeros(size + 1, np.int64)
     np.add.at(change, start, 1)
     np.add.at(change, start + count + window - 1, -1)

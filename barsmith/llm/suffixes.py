@@ -135,7 +135,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
     units = Bytes(window)
     repeats = repeated_starts(docs, units, lambda passages: locate_strings(passages, window), within=True)
 
-    def rewrite(text: str, start: list[bytes] | None, count: list[bytes] | None) -> tuple[int, int, int, bytes]:
+    def rewrite(text: str, start: bytes | None, count: bytes | None) -> tuple[int, int, int, bytes]:
         data = kept = units.split(text)
         spans = 0
         if start:
