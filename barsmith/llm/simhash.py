@@ -220,9 +220,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, with its columns unchanged."""
-    groups = near_duplicate_groups(docs, shingle, distance)
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    rows = docs.select(F.col("doc_id").alias("kept_id"), F.struct("*").alias("doc"))
-    one = rows.join(kept, F.col("kept_id").eqNullSafe(F.col("doc_id")), "left_semi")
-    return one.groupBy("kept_id").agg(F.min_by("doc", F.coalesce("doc.text", F.lit(""))).alias("doc")).select("doc.*")
+    """One document of each near-duplicate group, with its columns unchanged.
+
+    It is the one with the smallest doc_id; null ids come last, and a hash of the
+    text decides between those that share an id.  Rows that repeat both are one
+    document.  Different texts with the same id, or without one, each stay if they
+    aren't near copies.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_id"))
+    groups = near_duplicate_groups(docs.select(own.alias("doc_id"), "text"), shingle, distance)
+    kept = groups.where("doc_id = component_id").select("doc_id.*").distinct()
+    # Repeated rows become one in each task before any is sent on.
+    rows = docs.select(own.alias("own"), F.struct("*").alias("doc")).select("own.*", "doc")
+    keys = ["unnamed", "id", "text_id"]
+    return rows.groupBy(*keys).agg(F.first("doc").alias("doc")).join(kept, keys, "left_semi").select("doc.*")
