@@ -2,8 +2,8 @@
 
 A streaming parser turns a page into lines, one per block element.  Each line's
 ratio of text to tags is smoothed with a Gaussian kernel, and the lines above a
-threshold form the core of the page.  The region selected is the element that
-holds this core; menus, adverts, forms and other parts that the markup names as
+threshold form the core of the page.  The region selected is the article or the
+innermost element that holds this core; menus, adverts, forms and other parts that the markup names as
 such count as lines without text.  A form or named part that wraps the main text
 is opened, and only the parts inside it are left out.  An article keeps all its
 blocks, also those that are links.
@@ -12,6 +12,7 @@ blocks, also those that are links.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -27,6 +28,8 @@ BLOCKS = frozenset(
     "tfoot th thead title tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Blocks that hold running text, however short it is.
+TEXT_BLOCKS = HEADINGS | frozenset("blockquote dd dt figcaption li p pre td th".split())
 #: Elements that never hold main text.
 SKIPPED = frozenset(
     "aside button canvas dialog footer head iframe menu nav noscript object script search select style svg "
@@ -34,22 +37,31 @@ SKIPPED = frozenset(
 )
 #: An open element that these start tags close, and the elements that keep it open.
 IMPLIED_END = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("table",), "th": ("table",)}
-#: Names and roles that page authors give to parts around the main text.
-SKIPPED_NAME = re.compile(
+#: Names that page authors give to parts around the main text.
+_PART_NAME = (
     r"(?:(?:site|page|top|bottom|left|right|main|global|post|article|user|reader|cookie|privacy|social|primary|secondary)[-_]?)?"
     r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|gdpr|notices?|alerts?|pop-?up|modal|overlay|newsletter|"
     r"subscri\w+|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|pagination|share|sharing|related|recommended|comments?|"
-    r"commentlist|respond|disqus\w*|footer|login|signup|search|complementary|contentinfo|toolbar|widgets?)(?:[-_]\w+)*",
+    r"commentlist|respond|disqus\w*|footer|login|signup|search|complementary|contentinfo|toolbar|widgets?)"
+)
+#: Classes and roles of such parts.
+SKIPPED_NAME = re.compile(_PART_NAME + r"(?:[-_]\w+)*", re.IGNORECASE)
+#: Their ids.  Sections of a text often have their heading as id, such as "related-work", so only words for parts may follow.
+SKIPPED_ID = re.compile(
+    _PART_NAME + r"(?:[-_]?(?:section|area|box|bar|block|wrap\w*|container|content|inner|list|form|posts?|articles?|stories|links?|"
+    r"banner|panel|slot|unit|signup|thread|left|right|top|bottom|\d+))*",
     re.IGNORECASE,
 )
+#: Inside an article, ids name its sections; only these are known to be something else.
+COMMENTS_ID = re.compile(r"(?:reader|user)?[-_]?(?:comments?(?:[-_]?(?:section|area|list|thread|form))?|respond|disqus\w*)", re.IGNORECASE)
 #: Names of parts that don't wrap the main text even if they are longer.
 APART_NAME = re.compile(
     r"(?:.*[-_])?(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|related|recommended|comments?|commentlist|respond|"
     r"disqus\w*)(?:[-_].*)?",
     re.IGNORECASE,
 )
-#: Levels of nesting told apart; what is nested deeper counts to its ancestor there.
-DEEPEST = 256
+#: A line belongs to the core if its smoothed ratio reaches this many standard deviations.
+THRESHOLD = 1.0
 #: Widths of the smoothing kernel, in lines.
 RADIUS, SIGMA = 2, 1.0
 _KERNEL = np.exp(-0.5 * (np.arange(-RADIUS, RADIUS + 1) / SIGMA) ** 2)
@@ -70,9 +82,11 @@ class _Part:
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, link characters, path of elements)`` for each block outside skipped parts.
+    """Collects ``(text, tags, link characters, block)`` for each block outside skipped parts.
 
-    Forms and named parts that start at the places in ``opened`` aren't skipped.
+    Blocks are numbered as they open, so those inside block ``i`` are ``i + 1`` to
+    before ``ends[i]``; -1 stands for the page.  Forms and named parts that start
+    at the places in ``opened`` aren't skipped.
     """
 
     def __init__(self, opened: frozenset[tuple[int, int]] = frozenset()) -> None:
@@ -82,10 +96,13 @@ class _Lines(HTMLParser):
         self._closed: list[_Part] = []
         self._size = self._outside = 0  # characters that can be read: all, and those outside skipped parts
         self._unread = 0  # depth of the stack at the outermost element that never holds main text
-        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
-        self._open: list[tuple[str, int]] = []  # blocks, and everything inside skipped parts
-        self._path: tuple[int, ...] = ()
+        self.lines: list[tuple[str, int, int, int]] = []
+        self._open: list[tuple[str, int]] = []  # blocks, and everything inside skipped parts with the block around them
+        self._block = -1  # the innermost open one
         self.kinds: list[str] = []
+        self.parents: list[int] = []
+        self.ends: list[int] = []
+        self.articles: list[int] = []  # the outermost article around each block or itself, or -1
         self._skipped = 0  # depth of the stack at the outermost skipped element
         self._text: list[str] = []
         self._tags = self._links = self._in_link = 0
@@ -94,12 +111,14 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text or self._tags:
-            self.lines.append((text, self._tags, self._links, self._path))
+            self.lines.append((text, self._tags, self._links, self._block))
         self._text, self._tags, self._links = [], 0, 0
 
     def _pop_to(self, depth: int) -> None:
+        for _, block in self._open[depth : self._skipped - 1 if self._skipped else None]:
+            self.ends[block] = len(self.kinds)
         del self._open[depth:]
-        self._path = self._path[: min(len(self._path), depth)]
+        self._block = self._open[-1][1] if self._open else -1
         if self._skipped > depth:
             self._skipped = 0
             self._in_link = 0
@@ -142,13 +161,17 @@ class _Lines(HTMLParser):
         if tag in ("html", "body", "main", "article"):
             return False
         if tag == "header":
-            return not any(self.kinds[i] in ("article", "main") for i in self._path)
+            return not self._in_article()
         return "hidden" in given or given.get("aria-hidden") == "true"
 
-    def _is_named(self, tag: str, names: list[str]) -> bool:
-        if tag in ("html", "body", "main", "article", "header"):
+    def _in_article(self) -> bool:
+        return self._block >= 0 and self.articles[self._block] >= 0
+
+    def _is_named(self, tag: str, names: list[str], ids: list[str]) -> bool:
+        if tag in ("html", "body", "main", "article", "header") or tag in HEADINGS:
             return False
-        return tag == "form" or any(map(SKIPPED_NAME.fullmatch, names))
+        known_id = COMMENTS_ID if self._in_article() else SKIPPED_ID
+        return tag == "form" or any(map(SKIPPED_NAME.fullmatch, names)) or any(map(known_id.fullmatch, ids))
 
     def _enter(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         """Note what starts here; tells whether it is skipped."""
@@ -157,10 +180,10 @@ class _Lines(HTMLParser):
         if self._is_unread(tag, given):
             self._unread = depth
             return True
-        names = " ".join(given.get(key) or "" for key in ("class", "id", "role")).split()
-        named = self._is_named(tag, names)
+        names, ids = f"{given.get('class') or ''} {given.get('role') or ''}".split(), (given.get("id") or "").split()
+        named = self._is_named(tag, names, ids)
         if named or (tag == "article" and self._parts):
-            apart = any(map(APART_NAME.fullmatch, names))
+            apart = any(map(APART_NAME.fullmatch, names + ids))
             self._parts.append(_Part(depth, self.getpos(), not named, apart, self._size))
         elif tag == "main" and self._parts:
             self._parts[-1].main = True
@@ -183,15 +206,19 @@ class _Lines(HTMLParser):
         if self._skipped:
             if not self._unread:
                 self._enter(tag, attributes)
-            self._open.append((tag, -1))
+            self._open.append((tag, self._block))
         elif self._enter(tag, attributes):
-            self._open.append((tag, -1))
+            self._open.append((tag, self._block))
             self._skipped = len(self._open)
         elif tag in BLOCKS:
-            self._open.append((tag, len(self.kinds)))
-            if len(self._path) < DEEPEST:
-                self._path += (len(self.kinds),)
+            block = len(self.kinds)
+            around = self.articles[self._block] if self._block >= 0 else -1
+            self.articles.append(block if around < 0 and tag in ("article", "main") else around)
             self.kinds.append(tag)
+            self.parents.append(self._block)
+            self.ends.append(sys.maxsize)
+            self._open.append((tag, block))
+            self._block = block
         elif tag == "a":
             self._in_link = int(any(name == "href" for name, _ in attributes))
             self._link_depth = len(self._open)
@@ -234,34 +261,36 @@ def main_text(html: str) -> str:
         return ""
     ratios = np.array([max(0, len(text) - links) / max(1, tags) for text, tags, links, _ in lines])
     smoothed = np.convolve(np.pad(ratios, RADIUS, mode="edge"), _KERNEL, "valid")
-    core = np.flatnonzero((smoothed >= smoothed.std()) & (ratios > 0))
-    if not len(core):
+    limit = THRESHOLD * smoothed.std()
+    core = np.flatnonzero((smoothed >= limit) & (ratios > 0)).tolist()
+    if not core:
         return ""
-    region = _region([lines[i][3] for i in core], [len(lines[i][0]) for i in core], parser.kinds)
-    inside = [i for i, line in enumerate(lines) if line[0] and line[3][: len(region)] == region]
-    if not region or parser.kinds[region[-1]] not in ("article", "main"):
-        # Without an article, lines of links around the core are menus, except for headings.
-        is_menu = lambda text, _, links, path: 2 * links > len(text) + 1 and not (path and parser.kinds[path[-1]] in HEADINGS)
-        inside = [i for i in inside if core[0] <= i <= core[-1] or not is_menu(*lines[i])]
+    in_text = lambda i: lines[i][3] >= 0 and parser.kinds[lines[i][3]] in TEXT_BLOCKS
+    # Smoothing also lifts what stands next to long text, such as a line of labels.
+    core = [i for i in core if ratios[i] >= limit or in_text(i)] or core
+    region = _region(parser, [lines[i][3] for i in core], [len(lines[i][0]) for i in core])
+    inside = [i for i, line in enumerate(lines) if line[0] and (region < 0 or region <= line[3] < parser.ends[region])]
+    if region < 0 or parser.kinds[region] not in ("article", "main"):
+        # Without an article, only short paragraphs and headings around the core belong to it, and no lists of links.
+        is_menu = lambda text, _, links, block: 2 * links > len(text) + 1 and parser.kinds[block] not in HEADINGS
+        inside = [i for i in inside if core[0] <= i <= core[-1] or in_text(i) and not is_menu(*lines[i])]
     return " ".join(lines[i][0] for i in inside)
 
 
-def _region(paths: list[tuple[int, ...]], weights: list[int], kinds: list[str]) -> tuple[int, ...]:
-    """Path of the article that holds most of the core, or else of the innermost element around all of it."""
-    inside: dict[tuple[int, ...], int] = {}
-    for path, weight in zip(paths, weights):
-        depth = next((d for d, i in enumerate(path) if kinds[i] in ("article", "main")), None)
-        if depth is not None:
-            inside[path[: depth + 1]] = inside.get(path[: depth + 1], 0) + weight
+def _region(parser: _Lines, blocks: list[int], weights: list[int]) -> int:
+    """The article that holds most of the core, or else the innermost block around all of it."""
+    inside: dict[int, int] = {}
+    for block, weight in zip(blocks, weights):
+        if block >= 0 and (article := parser.articles[block]) >= 0:
+            inside[article] = inside.get(article, 0) + weight
     if inside and 2 * max(inside.values()) >= sum(weights):
         return max(inside, key=inside.__getitem__)
-    common = paths[0][:-1] if len(set(paths)) == 1 else paths[0]
-    for path in paths:
-        same = 0
-        while same < min(len(common), len(path)) and common[same] == path[same]:
-            same += 1
-        common = common[:same]
-    return common
+    region, last = min(blocks), max(blocks)
+    if region == last >= 0:
+        region = parser.parents[region]
+    while region >= 0 and parser.ends[region] <= last:
+        region = parser.parents[region]
+    return region
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
