@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 import os
 import random
 import re
 import struct
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from barsmith.llm import bpe, chat, html_text, packing, phrases, quality, repeats, simhash, suffixes, topk
 
@@ -130,6 +134,25 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    draw = random.Random(12)
+    text = lambda: " ".join(f"word{draw.randrange(9999)}" for _ in range(60))
+    one, two, three = text(), text(), text()
+    rows = [(None, one), (None, two), (None, one), (7, three), (7, text()), (7, three), (8, three), (9, two), (9, ""), (None, None)]
+    docs = spark.createDataFrame([(*row, "s", "r") for row in rows], TEXT_ROWS).repartition(3)
+    kept = sorted(((r.doc_id, r.text) for r in simhash.keep_one_of_each_group(docs).collect()), key=str)
+    assert kept == sorted([(None, one), (9, two), (7, three), rows[4], (9, "")], key=str)
+
+
+def test_fingerprints_match_a_plain_version():
+    draw = random.Random(13)
+    for text in ["", " \n", "One", "one Two\x1fx \u00c9", *(" ".join(draw.choices("aBc\u00c9", k=draw.randint(1, 40))) for _ in range(100))]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxh64_intdigest(s.encode(), 42) for s in shingles]
+        assert simhash.fingerprint(text) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_crowded_anchors_give_the_same_groups(monkeypatch):
     draw = np.random.default_rng(5)
     flip = lambda base, most: base ^ np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, (3000, most), np.uint64), axis=1)
@@ -179,6 +202,59 @@ def test_tokenizers_agree_with_the_library(spark):
         assert zlib.crc32(own) == zlib.crc32(np.array(whole, "<u4").tobytes())
 
 
+def test_word_ids_of_odd_letters():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own, library, draw = packing.WordTokenizer(path), Tokenizer.from_file(path), random.Random(9)
+    bits = ["\u0130", "\u03a3", "\u03c2", "<|", "|>", "endoftext", "<|endoftext|>", "e\u0301", "\u00c9", "a", "B", "\u1e9e", "1", "'s", "'", ",", ".", " ", "\n",
+            "\u00a0", "\u0307", "\u01c4", "\ufb01", "\u212a", "\x1f", "\x85", "word"]
+    for text in ["ANKARA VAL\u0130S\u0130, bug\u00fcn \u03a3", *("".join(draw.choices(bits, k=draw.randint(1, 14))) for _ in range(5000))]:
+        assert own.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
+def plain_quality(text):
+    """The base counts of a text, word by word."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    repeated = {j for i, window in enumerate(windows) if windows.count(window) > 1 for j in range(i, i + 3)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_quality_matches_a_plain_version(spark):
+    draw = random.Random(11)
+    rows = [(i, "".join(draw.choice(["a", "b", "la", "\u00e9#", "x|y", "w%d" % draw.randrange(40)]) + draw.choice([" ", " ", "\n", "\t\x0b ", " \n\n"])
+                        for _ in range(draw.choice([0, 5, 60, 200])))) for i in range(150)]
+    rows += [(200, None), (None, "a b " * 40), (3, rows[3][1]), (3, "the same id " * 20)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, words string").repartition(3)
+    trusted = spark.createDataFrame([(i,) for i in [*range(0, 80, 2), 2, None, 999]], "doc_id long")
+    gram = lambda *hashes: functools.reduce(lambda seed, h: xxh64_intdigest(struct.pack("<Q", h), seed), hashes, 42)
+    target, raw, grams = Counter(), Counter(), []
+    for doc, text in rows:
+        own = [xxh64_intdigest(w, 42) for w in (text or "").encode().split()]
+        signed = lambda h: (h - (1 << 64) if h >> 63 else h) % quality.BINS
+        grams.append([signed(h) for h in [*own, *(gram(a, b) for a, b in zip(own, own[1:]))]])
+        raw.update(grams[-1])
+        target.update(grams[-1] if doc is not None and doc < 80 and doc % 2 == 0 else [])
+    part = sum(target.values()) / sum(raw.values())
+    ratio = lambda b: math.log((target[b] + quality.SMOOTHING) / (raw[b] * part + quality.SMOOTHING))
+    expected = []
+    for (doc, text), own in zip(rows, grams):
+        counts = plain_quality(text)
+        failed = counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
+        expected.append((doc, *counts, failed, round(sum(map(ratio, own)) / max(1, len(own)), 9)))
+    measures = quality.quality_measures(docs, quality.likelihood_model(docs, trusted))
+    found = [(r.doc.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, round(r.score, 9)) for r in measures.collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_a_bounded_number_of_trusted_documents(spark):
+    ids = spark.range(20000).select(F.col("id").alias("doc_id"))
+    assert quality.chosen_ids(ids.union(ids), 30000).count() == 20000
+    assert 3500 < quality.chosen_ids(ids.union(ids), 4000).count() < 4500
+
+
 def test_quality_measures(spark):
     good = [(i, " ".join(f"plain{(i * j) % 97}" for j in range(1, 90)), "s", "r") for i in range(60)]
     bad = [(100 + i, " ".join(f"junk{(i * j) % 89}###" for j in range(1, 90)), "s", "r") for i in range(20)]
@@ -238,6 +314,26 @@ def test_main_text_inside_forms_and_named_parts():
         assert html_text.main_text(f"<body>{page}</body>") == expected
 
 
+def test_main_text_keeps_named_sections():
+    text = "A long sentence of the article that has a lot to say to its readers."
+    parts = f'<h1>Title</h1><p>{text}</p><section id="related-work"><h2 id="search-results">Search results</h2><p>{text}</p></section>'
+    more = f'<section id="advertising-revenue"><h2 class="related">Revenue</h2><p>{text}</p></section>'
+    expected = f"Title {text} Search results {text} Revenue {text}"
+    comments = f'<div id="comments"><p>{text}</p></div><div class="related-posts"><p>{text}</p></div>'
+    assert html_text.main_text(f"<article>{parts}{more}{comments}</article>") == expected
+    assert html_text.main_text(f"<div>{parts}{more}</div>{comments}") == expected
+    nested = f'<nav>Menu</nav>{"<div>" * 300}<article>{parts}{more}</article>{"</div>" * 300}<div>Later text outside of it</div>'
+    assert html_text.main_text(nested) == expected
+
+
+def test_ratios_choose_the_region(monkeypatch):
+    text = "A long sentence of the article that has a lot to say to its readers."
+    page = f"<div><b>Home</b> <b>About</b></div><div><h1>Title</h1><p>{text}</p><p>{text}</p><p>Short.</p></div><div><i>x</i> <i>Imprint</i></div>"
+    assert html_text.main_text(page) == f"Title {text} {text} Short."
+    monkeypatch.setattr(html_text, "THRESHOLD", 0.0)
+    assert html_text.main_text(page) == f"Home About Title {text} {text} Short. x Imprint"
+
+
 def test_main_text_keeps_linked_blocks():
     text = "A long sentence of the article that has a lot to say to its readers."
     article = f'<h1><a href="/t">Title</a></h1><p><a name="top">{text}</p><p>{text}</p><p><a href="/s">See this<p>{text}</p>'
