@@ -108,6 +108,10 @@ NORMALIZE_TO_USD_SQL = RECORD_TICKS + """
 SELECT seq, ticker, time_us, bid, ask FROM ticks
 """
 
+INGESTED_TICKS_SQL = RECORD_TICKS + """
+SELECT seq, ticker, minute_ts, bid, ask, date FROM ticks
+"""
+
 NORMALIZE_TO_USD_SWAPPED_SQL = RECORD_TICKS + """
 SELECT seq, ticker, time_us, swapped_bid AS bid, swapped_ask AS ask FROM ticks
 """
@@ -455,6 +459,7 @@ ORACLE_SQL: dict[str, str] = {
     "historical_long_series": HISTORICAL_LONG_SERIES_SQL,
     "validate_requests": VALIDATE_REQUESTS_SQL,
     "keep_bars_current": DAILY_BARS_SQL,
+    "ingest_small_batches": INGESTED_TICKS_SQL,
     "fill_missing_bars": FILL_MISSING_BARS_SQL,
     "compact_tick_store": COMPACT_TICK_STORE_SQL,
     "tick_store_gaps": TICK_STORE_GAPS_SQL,

@@ -37,13 +37,16 @@ from barsmith.sinks.archive import read_raw_archive
 from barsmith.sinks.archive import write_raw_archive as write_raw_archive_to
 from barsmith.sinks.bars import bars_as_doubles, exact_bars, read_stored_bars
 from barsmith.sinks.bars import write_daily_bars as write_daily_bars_to
+from barsmith.sinks.tick_buffer import read_buffered_ticks
 from barsmith.sinks.ticks import read_tick_store
 from barsmith.sinks.ticks import write_ticks as write_ticks_to
 from barsmith.sources import bar_store
 from barsmith.sources import tick_store as T
 from barsmith.sources.tables import read_table
 from barsmith.streaming import ingest as SI
+from barsmith.streaming.bars import dropped_quotes as dropped_quotes_of
 from barsmith.streaming.bars import keep_bars_current as start_current_bars
+from barsmith.streaming.bars import read_streamed_bars
 from barsmith.streaming.bars import stream_daily_bars as start_bar_stream
 from barsmith.streaming.consumer import run_consumer
 from barsmith.streaming.sources import stream_stored_records
@@ -80,9 +83,9 @@ def _record_ticks(spark, root, swap_sides=False, dedupe=False, keep=()):
     return R.ticks_from_records(_records(spark, root), swap_sides=swap_sides, dedupe=dedupe, keep=keep)
 
 
-def _stream(spark, root):
-    """The quote_records table read as a record stream, at most a million records per trigger."""
-    return stream_stored_records(_records(spark, root), f"{run_folder(spark, 'landing')}/records")
+def _stream(spark, root, per_trigger=1_000_000):
+    """The quote_records table read as a record stream, at most ``per_trigger`` records at a time."""
+    return stream_stored_records(_records(spark, root), f"{run_folder(spark, 'landing')}/records", per_trigger)
 
 
 # ---- rollups and the bar table ------------------------------------------------
@@ -130,8 +133,15 @@ def stream_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream-bars")
     start_bar_stream(_stream(spark, root), f"{out}/bars", f"{out}/checkpoint", "10 minutes",
                      "availableNow").awaitTermination()
-    schema = "ticker string, " + ", ".join(f"{m} double" for m in BAR_METRICS) + ", date date"
-    return spark.read.schema(schema).parquet(f"{out}/bars").select("ticker", "date", *BAR_METRICS)
+    return read_streamed_bars(spark, f"{out}/bars").select("ticker", "date", *BAR_METRICS)
+
+
+def dropped_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers and days whose streamed bar lacks late quotes, with bars streamed from 2,000 records at a time."""
+    out = run_folder(spark, "dropped-quotes")
+    start_bar_stream(_stream(spark, root, 2_000), f"{out}/bars", f"{out}/checkpoint", "10 minutes",
+                     "availableNow").awaitTermination()
+    return dropped_quotes_of(_records(spark, root), read_streamed_bars(spark, f"{out}/bars"))
 
 
 # ---- the tick store -----------------------------------------------------------
@@ -389,6 +399,14 @@ def ingest_quote_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_tick_store(spark, f"{out}/ticks")
 
 
+def ingest_small_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Stream records in batches of 2,000 into a tick store that settles every fourth of them; the store read back."""
+    out = run_folder(spark, "small-batches")
+    SI.ingest_small_batches(_stream(spark, root, 2_000), f"{out}/ticks", f"{out}/rejects", f"{out}/checkpoint",
+                            "availableNow", settle_every=4).awaitTermination()
+    return read_buffered_ticks(spark, f"{out}/ticks")
+
+
 def archive_raw_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream records with a first price into the raw archive; the archive read back."""
     out = run_folder(spark, "archive-stream")

@@ -16,6 +16,7 @@ from barsmith.session import use_utc
 from barsmith.sinks.archive import ARCHIVE, JSON_TIME, read_raw_archive, write_raw_archive
 from barsmith.sinks.bars import read_stored_bars
 from barsmith.sinks.files import KeyTable, reach_of_batch
+from barsmith.sinks.tick_buffer import add_recent_ticks, read_buffered_ticks, settle_ticks
 from barsmith.sinks.ticks import read_tick_store, write_ticks
 from barsmith.streaming.ingest import fan_out, read_archive_sink, read_rejects
 from barsmith.streaming.sources import land_records, read_record_stream, stream_stored_records
@@ -43,7 +44,7 @@ def test_one_large_file_is_read_in_bounded_triggers_from_a_start(spark):
     records = spark.read.parquet(f"{work}/table")
     seen = batches_of(stream_stored_records(records, f"{work}/landing", 150, start_seq=200, files_per_trigger=3), work)
     assert len(seen) >= 6 and max(map(len, seen)) <= 150
-    assert sorted(sum(seen, [])) == list(range(200, 1000))
+    assert sum(seen, []) == list(range(200, 1000))  # in order, or a watermark would drop records
     # New records are landed after the last ones, and the stream goes on from there.
     made_records(spark, 1000, 1100).write.mode("append").parquet(f"{work}/table")
     land_records(spark.read.parquet(f"{work}/table"), f"{work}/landing", 50)
@@ -65,6 +66,33 @@ def test_an_append_reads_only_its_own_reach(spark):
     assert read_tick_store(spark, root).count() == 1000
 
 
+def test_small_batches_leave_few_files(spark, monkeypatch):
+    use_utc(spark)
+    root = f"{tempfile.mkdtemp(prefix='buffered-')}/ticks"
+    ticks = spark.range(0, 600).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, "EUR").otherwise("JPY").alias("ticker"),
+        F.lit(datetime(2024, 1, 5)).alias("minute_ts"), F.lit(1.0).alias("bid"), F.lit(1.0).alias("ask"), F.lit(date(2024, 1, 5)).alias("date"))
+    seqs = lambda: sorted(r.seq for r in read_buffered_ticks(spark, root).select("seq").collect())
+    assert seqs() == []
+    for batch in range(12):
+        # Every batch delivers the end of the one before again.
+        add_recent_ticks(ticks.where(F.col("seq").between(50 * batch - 5, 50 * batch + 49)), root, batch)
+        if batch == 5:
+            settle_ticks(spark, root)
+            add_recent_ticks(ticks.where(F.col("seq").between(245, 299)), root, batch)  # repeated after a failure
+        if batch % 4 == 1:
+            assert seqs() == list(range(50 * batch + 50))
+    with monkeypatch.context() as patch:
+        patch.setattr("barsmith.sinks.tick_buffer.touch", lambda *_: (_ for _ in ()).throw(OSError("made-up failure")))
+        with pytest.raises(OSError):
+            settle_ticks(spark, root)
+    assert seqs() == list(range(600))  # ticks are in both places now
+    assert settle_ticks(spark, root) == 0
+    assert seqs() == list(range(600))
+    files = [r.file for r in spark.read.parquet(f"{root}/settled").select(F.input_file_name().alias("file")).distinct().collect()]
+    assert len(files) <= 2 * 2 * 2
+
+
 def test_archive_appends_parse_no_stored_line(spark, monkeypatch):
     use_utc(spark)
     root = f"{tempfile.mkdtemp(prefix='keys-')}/archive"
