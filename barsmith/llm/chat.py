@@ -4,8 +4,9 @@ Messages point to the message that they answer, so a discussion is a tree and
 each of its root-to-leaf paths is one conversation.  Paths are enumerated by
 joining the tree with itself: every round doubles the distance that a pointer
 spans, so a path of n messages takes about log2(n) joins of narrow rows.
-Branches are ranked by score, and the messages of the chosen ones are put into
-a template.  Everything is SQL functions: no Python runs on the data.
+Branches are ranked by the scores that the pointers add up; only the chosen ones'
+messages are listed and put into a template.  Everything is SQL functions: no
+Python runs on the data.
 """
 
 from __future__ import annotations
@@ -36,34 +37,50 @@ def unescape(text: Column) -> Column:
 
 
 def _pointers(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Per level i, ``tree, node, ancestor``: who is 2**i messages above whom; then who is so without end.
+    """Per level i, ``tree, node, ancestor, total``: who is 2**i messages above whom; then who is so without end.
 
-    Each level is the previous one joined with itself.  Checkpoints keep later
-    joins from repeating earlier ones.  More steps up than there are messages
+    ``total`` is the score of all messages from the node up to the one below the
+    ancestor.  Each level is the previous one joined with itself.  Checkpoints keep
+    later joins from repeating earlier ones.  More steps up than there are messages
     are possible only below messages that answer each other in a circle.
     """
     parents = messages.select("tree", F.col("node").alias("ancestor"))
-    level = messages.where("parent <> node").select("tree", "node", F.col("parent").alias("ancestor"))
-    level = checkpointed(level.join(parents, ["tree", "ancestor"], "left_semi").select("tree", "node", "ancestor"))
+    level = messages.where("parent <> node").select("tree", "node", F.col("parent").alias("ancestor"), F.col("score").alias("total"))
+    level = checkpointed(level.join(parents, ["tree", "ancestor"], "left_semi").select("tree", "node", "ancestor", "total"))
     levels, most = [], messages.count()
     while 1 << len(levels) <= most and not level.isEmpty():
         levels.append(level)
-        further = level.select("tree", F.col("node").alias("ancestor"), F.col("ancestor").alias("further"))
+        further = level.select("tree", F.col("node").alias("ancestor"), F.col("ancestor").alias("further"), F.col("total").alias("more"))
         joined = level.join(further, ["tree", "ancestor"])
-        level = checkpointed(joined.select("tree", "node", F.col("further").alias("ancestor")))
+        level = checkpointed(joined.select("tree", "node", F.col("further").alias("ancestor"), (F.col("total") + F.col("more")).alias("total")))
     return levels, level
 
 
-def enumerate_paths(messages: DataFrame) -> DataFrame:
-    """``tree, leaf, node, above``: every message of every root-to-leaf path, and its distance from the leaf.
+def score_paths(messages: DataFrame, levels: list[DataFrame], endless: DataFrame) -> DataFrame:
+    """``tree, leaf, score``: the mean score of the messages on every root-to-leaf path.
 
-    ``messages`` has ``tree, node, parent``.  A distance is a sum of different
-    powers of two, so joining the levels one by one finds each ancestor once.
+    Each leaf climbs to its root in the longest steps possible and adds up what
+    they carry, so it stays one row however long its path is.
     """
-    levels, endless = _pointers(messages)
     answered = messages.where("parent <> node").select("tree", F.col("parent").alias("node"))
     leaves = messages.join(answered, ["tree", "node"], "left_anti").join(endless, ["tree", "node"], "left_anti")
-    paths = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("above"))
+    climbing = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0.0).alias("sum"), F.lit(0).cast("long").alias("above"))
+    for i, level in reversed(list(enumerate(levels))):
+        climbing = climbing.join(level, ["tree", "node"], "left").select(
+            "tree", "leaf", F.coalesce("ancestor", "node").alias("node"), (F.col("sum") + F.coalesce("total", F.lit(0.0))).alias("sum"),
+            (F.col("above") + F.when(F.col("ancestor").isNotNull(), 1 << i).otherwise(0)).alias("above"),
+        )
+    at_root = climbing.join(messages.select("tree", "node", "score"), ["tree", "node"])
+    return at_root.select("tree", "leaf", ((F.col("sum") + F.col("score")) / (F.col("above") + 1)).alias("score"))
+
+
+def enumerate_paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """``tree, leaf, node, above``: every message on the paths from the given leaves to their roots, and its distance from the leaf.
+
+    A distance is a sum of different powers of two, so joining the levels one by
+    one finds each ancestor once.
+    """
+    paths = checkpointed(leaves.select("tree", "leaf", F.col("leaf").alias("node"), F.lit(0).cast("long").alias("above")))
     for i, level in reversed(list(enumerate(levels))):
         higher = paths.join(level, ["tree", "node"]).select(
             "tree", "leaf", F.col("ancestor").alias("node"), (F.col("above") + (1 << i)).alias("above")
@@ -95,17 +112,18 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     )
     named = messages.where("node IS NOT NULL").groupBy(tree.alias("tree"), "node").agg(F.min(said).alias("said"))
     nodes = checkpointed(named.select("tree", "node", "said.*"))
-    paths = enumerate_paths(nodes.select("tree", "node", "parent"))
-    scores = paths.join(nodes.select("tree", "node", "score"), ["tree", "node"]).groupBy("tree", "leaf").agg(F.avg("score").alias("score"))
+    messages = nodes.select("tree", "node", "parent", "score")
+    levels, endless = _pointers(messages)
     best = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("leaf"))
-    chosen = scores.withColumn("place", F.row_number().over(best)).where(F.col("place") <= branches).select("tree", "leaf")
+    chosen = score_paths(messages, levels, endless).withColumn("place", F.row_number().over(best)).where(F.col("place") <= branches)
+    paths = enumerate_paths(chosen, levels)
 
     escaped = nodes.select("tree", "node", escape(F.col("role")).alias("role"), escape(F.col("text")).alias("text"))
     turn = F.concat(F.lit(TURN), "role", F.lit(TEXT), "text", F.lit(END))
     before = Window.partitionBy("tree", "leaf").orderBy(F.desc("above")).rowsBetween(Window.unboundedPreceding, -1)
     length = F.char_length("text").cast("long")
     start = F.coalesce(F.sum(F.char_length("turn")).over(before), F.lit(0)) + len(TURN) + F.char_length("role") + len(TEXT)
-    turns = paths.join(chosen, ["tree", "leaf"], "left_semi").join(escaped, ["tree", "node"]).withColumn("turn", turn)
+    turns = paths.join(escaped, ["tree", "node"]).withColumn("turn", turn)
     placed = turns.select(
         "tree", "leaf", (-F.col("above")).alias("at"), "turn",
         F.when(F.col("role") == escape(F.lit(trained_role)), F.struct(start.alias("start"), length.alias("length"))).alias("span"),

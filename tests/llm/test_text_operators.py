@@ -288,6 +288,36 @@ def test_reply_trees(spark):
     assert digest.turns_sha256 == hashlib.sha256(f"user\n{said}\nassistant\na\n".encode()).hexdigest()
 
 
+def test_best_branches_match_a_plain_version(spark):
+    draw = random.Random(14)
+    rows = [(tree, node, draw.choice([None, *range(max(0, node - 4), node)]) if node else None, "user", f"{tree}.{node}", draw.randrange(9) / 4)
+            for tree in range(12) for node in range(draw.choice([1, 7, 60]))]
+    rows += [(99, node, node - 1, "assistant", f"99.{node}", 1.0) for node in range(70)]  # one long thread
+    expected = {}
+    for tree in {row[0] for row in rows}:
+        own = {row[1]: row for row in rows if row[0] == tree}
+        ranked = []
+        for leaf in own.keys() - {row[2] for row in own.values()}:
+            path, at = [], leaf
+            while at in own:
+                path.append(own[at])
+                at = own[at][2]
+            ranked.append((sum(row[5] for row in path) / len(path), leaf, [(row[3], row[4]) for row in reversed(path)]))
+        expected |= {(tree, leaf): turns for _, leaf, turns in sorted(ranked, reverse=True)[:2]}
+    trees = spark.createDataFrame(rows, "tree long, node long, parent long, role string, text string, score double").repartition(3)
+    formatted = chat.format_reply_trees(trees, branches=2).select("tree", "leaf", chat.read_turns(F.col("formatted")).alias("turns"))
+    assert {(r.tree, r.leaf): [tuple(turn) for turn in r.turns] for r in formatted.collect()} == expected
+
+
+def test_sequences_are_stored_by_length(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "word " * i) for i in range(40)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), longest=16)
+    packing.write_buckets(pieces, f"{tmp_path}/buckets")
+    bucket = spark.read.parquet(f"{tmp_path}/buckets/length=8")
+    assert bucket.count() == pieces.where("length = 8").count() > 0
+    assert {len(r.tokens) for r in bucket.collect()} == {4 * 8}
+
+
 def test_main_text():
     page = (
         '<body><header class=site><a href=/>Site</a></header><div class="wrap has-sidebar"><div class=content><h1>Title</h1>'
