@@ -37,6 +37,7 @@ from barsmith.sinks.archive import read_raw_archive
 from barsmith.sinks.archive import write_raw_archive as write_raw_archive_to
 from barsmith.sinks.bars import bars_as_doubles, exact_bars, read_stored_bars
 from barsmith.sinks.bars import write_daily_bars as write_daily_bars_to
+from barsmith.sinks.files import path_exists
 from barsmith.sinks.tick_buffer import read_buffered_ticks
 from barsmith.sinks.ticks import read_tick_store
 from barsmith.sinks.ticks import write_ticks as write_ticks_to
@@ -68,11 +69,21 @@ def _lines(spark, root):
 
 
 @lru_cache(maxsize=8)
-def _line_store(spark, root):
-    """The tick_lines table laid out by day: made once in a session, then shared by all queries for some days only."""
+def _laid_out_lines(spark, root):
     store = f"{run_folder(spark, 'line-store')}/lines"
     T.lay_out_lines(_lines(spark, root), store)
-    return T.read_line_store(spark, store)
+    return store
+
+
+def _line_store(spark, root):
+    """The tick_lines table laid out by day: made once in a session, then shared by all queries for some days only.
+
+    It is made again if the shared folder was cleared in the meantime.
+    """
+    use_utc(spark)
+    if not path_exists(spark, _laid_out_lines(spark, root)):
+        _laid_out_lines.cache_clear()
+    return T.read_line_store(spark, _laid_out_lines(spark, root))
 
 
 def _bars(spark, root):
