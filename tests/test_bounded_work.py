@@ -9,9 +9,9 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.operators.requests import blocks_of_day, blocks_of_range
+from barsmith.operators.requests import answer_historical_requests, blocks_of_day, blocks_of_range, validate_requests
 from barsmith.plans import jobs
-from barsmith.schemas import RECORDS
+from barsmith.schemas import BAR_METRICS, RECORDS
 from barsmith.session import use_utc
 from barsmith.sinks.archive import ARCHIVE, JSON_TIME, read_raw_archive, write_raw_archive
 from barsmith.sinks.bars import read_stored_bars
@@ -156,3 +156,15 @@ def test_a_date_range_is_made_of_few_blocks(spark):
         inside = (r.start is None or r.start <= r.day) and (r.end is None or r.day <= r.end)
         assert len(set(r.blocks) & set(r.own)) == inside
         assert len(r.blocks) == len(set(r.blocks)) <= 100
+
+
+def test_requests_cut_into_blocks_are_not_broadcast(spark):
+    form = "request_id long, instrument_one string, instrument_two string, data_range string, start_date string, end_date string, values_to_show array<string>"
+    requests = spark.createDataFrame([(1, "eur", "jpy", "historical", "", "2024-01-05", ["max_ask", "open_bid"])], form)
+    prices = [F.lit(float(i)).alias(name) for i, name in enumerate(BAR_METRICS)]
+    bars = spark.createDataFrame([("EUR", date(2024, 1, 5)), ("EUR", date(2024, 1, 6)), ("JPY", date(1999, 1, 5))], "ticker string, date date").select("*", *prices)
+    answers = answer_historical_requests(validate_requests(requests), bars)
+    assert "BroadcastExchange" not in answers._jdf.queryExecution().executedPlan().toString()
+    value = {name: float(i) for i, name in enumerate(BAR_METRICS)}
+    assert sorted(map(tuple, answers.collect())) == [
+        (1, f"{ticker}_{name}", day, value[name]) for ticker, day in (("EUR", date(2024, 1, 5)), ("JPY", date(1999, 1, 5))) for name in ("max_ask", "open_bid")]
