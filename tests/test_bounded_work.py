@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import tempfile
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,3 +169,14 @@ def test_requests_cut_into_blocks_are_not_broadcast(spark):
     value = {name: float(i) for i, name in enumerate(BAR_METRICS)}
     assert sorted(map(tuple, answers.collect())) == [
         (1, f"{ticker}_{name}", day, value[name]) for ticker, day in (("EUR", date(2024, 1, 5)), ("JPY", date(1999, 1, 5))) for name in ("max_ask", "open_bid")]
+
+
+def test_an_append_adds_one_file_to_each_partition(spark):
+    use_utc(spark)
+    root = f"{tempfile.mkdtemp(prefix='files-')}/archive"
+    records = made_records(spark, 0, 400).unionByName(made_records(spark, 400, 800, date(2024, 1, 6))).repartition(8)
+    assert write_raw_archive(records.where("seq % 2 = 0"), root) == 400
+    assert write_raw_archive(records, root) == 400
+    for store, kind in ((root, "json"), (f"{root}/_keys/stored", "parquet")):
+        files = sorted(path.parent.name for path in Path(store).glob(f"ingest_date=*/*.{kind}"))
+        assert files == ["ingest_date=2024-01-05"] * 2 + ["ingest_date=2024-01-06"] * 2
