@@ -19,6 +19,7 @@ from barsmith.sinks.bars import read_stored_bars
 from barsmith.sinks.files import KeyTable, reach_of_batch
 from barsmith.sinks.tick_buffer import add_recent_ticks, read_buffered_ticks, settle_ticks
 from barsmith.sinks.ticks import read_tick_store, write_ticks
+from barsmith.streaming.bars import stream_daily_bars
 from barsmith.streaming.ingest import fan_out, read_archive_sink, read_rejects
 from barsmith.streaming.sources import land_records, read_record_stream, stream_stored_records
 
@@ -180,3 +181,16 @@ def test_an_append_adds_one_file_to_each_partition(spark):
     for store, kind in ((root, "json"), (f"{root}/_keys/stored", "parquet")):
         files = sorted(path.parent.name for path in Path(store).glob(f"ingest_date=*/*.{kind}"))
         assert files == ["ingest_date=2024-01-05"] * 2 + ["ingest_date=2024-01-06"] * 2
+
+
+def test_open_days_are_kept_in_few_partitions(spark):
+    work = tempfile.mkdtemp(prefix="state-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        stream_daily_bars(stream_stored_records(made_records(spark, 0, 5), f"{work}/landing"), f"{work}/bars", f"{work}/checkpoint",
+                          trigger="availableNow").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([path for path in Path(f"{work}/checkpoint/state/0").iterdir() if path.name.isdigit()]) == 8
