@@ -335,7 +335,8 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
         if crowds:
             kept &= np.isin(columns["key"], np.frombuffer(crowds, "<u8")) == crowded
         if kept.any():
-            yield by_document({name: values[kept] for name, values in columns.items()}, {"key": "", **FOUND})
+            found = {name: columns[name][kept] for name in STRETCH}
+            yield pack(found, document_shard(found))
 
     def keep_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return keep_repeated(batches, crowded=True)
@@ -345,7 +346,7 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
             found: list[tuple[np.ndarray, ...]] = []
             size = 0
             for i in range(batch.num_rows):
-                start, count = (np.frombuffer(b"".join(batch.column(n)[i].as_py()), "<u4").astype(np.int64) for n in (4, 5))
+                start, count = (np.frombuffer(batch.column(n)[i].as_py(), "<u4").astype(np.int64) for n in (4, 5))
                 at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 key = window_hashes(units, units.split(batch.column(2)[i].as_py()), at)
                 found.append((key, *(np.full(len(at), batch.column(n)[i].as_py(), np.int64) for n in (0, 1)), at.astype("<u4")))
@@ -364,7 +365,7 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
             for i in order:
                 doc, text_id = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
                 parts = units.split(batch.column(2)[i].as_py())
-                key, start, count = (np.frombuffer(b"".join(batch.column(3 + n)[i].as_py()), kind) for n, kind in enumerate(("<u8", "<u4", "<u4")))
+                key, start, count = (np.frombuffer(batch.column(3 + n)[i].as_py(), kind) for n, kind in enumerate(("<u8", "<u4", "<u4")))
                 by_start = np.argsort(start, kind="stable")
                 for k, s, c in zip(key[by_start].tolist(), start[by_start].tolist(), count[by_start].tolist()):
                     text = units.join(parts[s : s + c + units.window - 1])
@@ -387,16 +388,23 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
         found = _repeats(columns, data, units, compare, within)
         yield pack(found, document_shard(found))
 
+    def combine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = unpack(list(batches), STRETCH)
+        if len(columns["doc"]):
+            yield by_document(columns, {"key": "", **FOUND})
+
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = unpack(list(batches), PLACE)
         if len(columns["doc"]):
             yield by_document(columns, FOUND)
 
     keyed = keyed_documents(docs).select("doc", "text_id", "body")
-    dealt, lists = schema(STRETCH, "shard int") + ", again binary, kinds binary", schema({"key": "", **FOUND}, "doc long", "text_id long")
+    packed = schema(STRETCH, "shard int")
+    dealt = packed + ", again binary, kinds binary"
 
     def with_text(known: DataFrame) -> DataFrame:
-        own = known.groupBy("doc", "text_id").agg(*(F.collect_list(name).alias(name) for name in ("key", "start", "count")))
+        # A document has keys in many shards; they meet in one place before they become a row.
+        own = known.repartitionById(shards, "shard").mapInArrow(combine_keys, schema({"key": "", **FOUND}, "doc long", "text_id long"))
         return keyed.join(own, ["doc", "text_id"]).select("doc", "text_id", "body", "key", "start", "count")
 
     keys = keyed.mapInArrow(find_keys, dealt).repartitionById(shards, "shard")
@@ -404,10 +412,10 @@ def repeated_starts(docs: DataFrame, units: Units, compare: Compare, within: boo
     keys = keys.withColumn("crowds", crowds.scalar())
     # A condition on the partition stays behind the shuffle, so that the keys aren't computed again.
     any_crowds = F.when(F.spark_partition_id() >= 0, F.size("crowds")) > 0
-    crowded = with_text(keys.where(any_crowds).mapInArrow(keep_crowded, lists))
+    crowded = with_text(keys.where(any_crowds).mapInArrow(keep_crowded, packed))
     windows = crowded.mapInArrow(find_windows, dealt).repartitionById(shards, "shard").withColumn("crowds", F.array().cast("array<binary>"))
-    texts = with_text(keys.mapInArrow(keep_repeated, lists).unionByName(windows.mapInArrow(keep_repeated, lists)))
-    cuts = texts.mapInArrow(cut, schema(STRETCH, "shard int") + ", size binary, data binary").repartitionById(shards, "shard")
+    texts = with_text(keys.mapInArrow(keep_repeated, packed).unionByName(windows.mapInArrow(keep_repeated, packed)))
+    cuts = texts.mapInArrow(cut, packed + ", size binary, data binary").repartitionById(shards, "shard")
     # What all shards found in a document meets in one place before it becomes a row.
     repeats = cuts.mapInArrow(find_repeats, schema(PLACE, "shard int")).repartitionById(shards, "shard")
     return repeats.mapInArrow(combine, schema(FOUND, "doc long", "text_id long"))

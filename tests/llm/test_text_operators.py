@@ -102,6 +102,25 @@ def test_crowded_keys_are_dealt_by_window(spark, monkeypatch, remove, units):
     repeats.repeated_starts(docs, units, compare, within=False).collect()
 
 
+def rows_made(plan):
+    """Rows that each Python step of an executed plan returned."""
+    metrics = plan.metrics()
+    own = [metrics.apply("pythonNumRowsReceived").value()] if plan.nodeName() == "MapInArrow" else []
+    inner = [plan.executedPlan()] if plan.nodeName() == "AdaptiveSparkPlan" else [plan.plan()] if "QueryStage" in plan.nodeName() else []
+    children = plan.children()
+    return sum(map(rows_made, inner + [children.apply(i) for i in range(children.size())]), own)
+
+
+def test_keys_of_a_document_are_one_row(spark):
+    draw = random.Random(4)
+    shared = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+    rows = [(i, " ".join([f"own{i}", *shared, f"end{i}"])) for i in range(300)]  # made-up texts with one passage in common
+    found = phrases.remove_repeated_phrases(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sum(r.n_removed for r in found.collect()) == 299 * 200
+    made = rows_made(found._jdf.queryExecution().executedPlan())
+    assert len(made) > 5 and max(made) <= 300
+
+
 def test_suffixes_are_sorted():
     draw = random.Random(2)
     data = bytes(draw.choice(b"ab") for _ in range(60)) * 40 + bytes(100)
