@@ -313,14 +313,20 @@ def answer_requests_by_mode(requests: DataFrame, bars: DataFrame, ticks: DataFra
     comes in order of time.
     """
     bound = Q.validate_requests(requests)
-    by_day = Q.answer_historical_requests(bound, distinct_bars(bars)).withColumn("value", F.col("value").cast("double"))
-    minutes = answer_daily_requests(requests, ticks).unpivot(
+    stored = distinct_bars(bars)
+    by_day = Q.answer_historical_requests(bound, stored).select(
+        "request_id", F.lit("historical").alias("mode"), "series", "date", F.col("value").cast("double").alias("value"))
+    shared_root(requests.sparkSession)
+    means = minute_series(Q.requested_ticks(requests, ticks)).checkpoint()  # ticks are parsed once for both uses
+    minutes = Q.answer_daily_requests(requests, means).unpivot(
         ["request_id", "ticker", "minute_ts", "local_ts"], list(B.SIDES), "side", "value")
-    by_minute = minutes.withColumn("series", F.concat_ws("_", "ticker", "side")).drop("ticker", "side")
-    answers = by_day.unionByName(by_minute, allowMissingColumns=True)
-    return bound.select("request_id", "mode", "status").join(answers, "request_id", "left").select(
-        "request_id", "mode", "status", "series", "date", "minute_ts", "local_ts", "value",
-    ).orderBy("request_id", "series", "date", "minute_ts")
+    by_minute = minutes.withColumn("series", F.concat_ws("_", "ticker", "side")).withColumn("mode", F.lit("daily")).drop("ticker", "side")
+    answers = by_day.unionByName(by_minute, allowMissingColumns=True).withColumn("status", F.lit("ok"))
+    # The answers can be billions of rows, so requests without any are found from the requests alone.
+    answered = Q.requests_with_bars(bound, stored).union(Q.requests_with_minutes(requests, means))
+    unanswered = bound.select("request_id", "mode", "status").join(answered, "request_id", "left_anti")
+    return answers.unionByName(unanswered, allowMissingColumns=True).select(
+        "request_id", "mode", "status", "series", "date", "minute_ts", "local_ts", "value")
 
 
 def day_minutes(lines: DataFrame, ticker: str, day: date | str) -> DataFrame:

@@ -172,6 +172,29 @@ def test_requests_cut_into_blocks_are_not_broadcast(spark):
         (1, f"{ticker}_{name}", day, value[name]) for ticker, day in (("EUR", date(2024, 1, 5)), ("JPY", date(1999, 1, 5))) for name in ("max_ask", "open_bid")]
 
 
+def test_answers_come_in_order_without_a_sort_of_them(spark):
+    use_utc(spark)
+    form = "request_id long, requested_at timestamp, instrument_one string, instrument_two string, data_range string, start_date string, end_date string, values_to_show array<string>"
+    now = datetime(2024, 1, 6, 12)
+    requests = spark.createDataFrame([
+        (1, now, "eur", "jpy", "historical", "", "", ["max_ask", "open_bid"]), (2, now, "eur", None, "daily", "", "", []),
+        (3, now, "eur", None, "historical", "2030-01-01", "", ["max_ask"]), (4, now, "chf", None, "daily", "", "", []), (5, now, "eur", None, "weekly", "", "", [])], form)
+    prices = [F.lit(float(i)).alias(name) for i, name in enumerate(BAR_METRICS)]
+    days = [date(2023, 1, 1) + timedelta(days=i * 37 % 101) for i in range(101)]
+    bars = spark.createDataFrame([(ticker, day) for day in days for ticker in ("EUR", "JPY")], "ticker string, date date").select("*", *prices).repartition(7)
+    minutes = [datetime(2024, 1, 5, 11) + timedelta(minutes=i * 37 % 1511) for i in range(1511)]
+    ticks = spark.createDataFrame([("EUR", m, 1.0, 2.0, m.date()) for m in minutes], "ticker string, minute_ts timestamp, bid double, ask double, date date").repartition(7)
+    answers = jobs.answer_requests_by_mode(requests, bars, ticks)
+    assert "rangepartitioning" not in answers._jdf.queryExecution().executedPlan().toString()
+    series = {}
+    for r in answers.collect():
+        series.setdefault((r.request_id, r.status, r.series), []).append(r.date or r.minute_ts)
+    within = [m for m in sorted(minutes) if now - timedelta(days=1) < m <= now]
+    assert series == {
+        **{(1, "ok", f"{ticker}_{name}"): sorted(days) for ticker in ("EUR", "JPY") for name in ("max_ask", "open_bid")},
+        (2, "ok", "EUR_bid"): within, (2, "ok", "EUR_ask"): within, (3, "ok", None): [None], (4, "ok", None): [None], (5, "bad_mode", None): [None]}
+
+
 def test_an_append_adds_one_file_to_each_partition(spark):
     use_utc(spark)
     root = f"{tempfile.mkdtemp(prefix='files-')}/archive"
