@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.numbers import positive_finite
 from barsmith.functions.text import strip_ws
 from barsmith.functions.times import parse_tick_minute, utc_date
-from barsmith.sinks.files import overwrite_partitions, read_store
+from barsmith.sinks.files import existing_globs, overwrite_partitions, read_store
 
 
 def _day_folder(day: date | str) -> str:
@@ -93,20 +93,6 @@ def read_tick_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def existing_globs(spark: SparkSession, globs: list[str]) -> list[str]:
-    """The globs that match at least one file (a missing day is not an error)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    kept = []
-    for g in globs:
-        path = jvm.org.apache.hadoop.fs.Path(g)
-        fs = path.getFileSystem(conf)
-        matches = fs.globStatus(path)
-        if matches is not None and len(matches) > 0:
-            kept.append(g)
-    return kept
-
-
 def parse_tick_lines(lines: DataFrame) -> DataFrame:
     """Add ``good`` and the typed tick columns to a table of lines.
 

@@ -68,6 +68,28 @@ def test_an_append_reads_only_its_own_reach(spark):
     assert read_tick_store(spark, root).count() == 1000
 
 
+def ticks_of(spark, *days, first=0):
+    """Made-up ticks, one for each ``(ticker, date)``."""
+    rows = [(first + i, ticker, datetime(day.year, day.month, day.day, 9), 1.0 + i, 2.0 + i, day) for i, (ticker, day) in enumerate(days)]
+    return spark.createDataFrame(rows, "seq long, ticker string, minute_ts timestamp, bid double, ask double, date date")
+
+
+def damage(folder):
+    """Make a partition's files unreadable on purpose, so that reading them fails."""
+    for path in Path(folder).glob("*.parquet"):
+        path.with_name(f".{path.name}.crc").write_bytes(b"")
+        path.write_bytes(b"made-up damage")
+
+
+def test_an_append_opens_only_its_own_partitions(spark):
+    use_utc(spark)
+    root = f"{tempfile.mkdtemp(prefix='own-')}/ticks"
+    early, late = date(2024, 1, 5), date(2024, 1, 6)
+    assert write_ticks(ticks_of(spark, ("EUR", early), ("JPY", early), ("EUR", late)), root) == 3
+    damage(f"{root}/ticker=EUR/date={late}")
+    assert write_ticks(ticks_of(spark, ("EUR", early), ("JPY", late)), root) == 1
+
+
 def test_small_batches_leave_few_files(spark, monkeypatch):
     use_utc(spark)
     root = f"{tempfile.mkdtemp(prefix='buffered-')}/ticks"
