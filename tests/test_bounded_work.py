@@ -19,7 +19,7 @@ from barsmith.sinks.bars import read_stored_bars
 from barsmith.sinks.files import KeyTable, reach_of_batch
 from barsmith.sinks.tick_buffer import add_recent_ticks, read_buffered_ticks, settle_ticks
 from barsmith.sinks.ticks import read_tick_store, write_ticks
-from barsmith.streaming.bars import stream_daily_bars
+from barsmith.streaming.bars import refresh_bars, stream_daily_bars
 from barsmith.streaming.ingest import fan_out, read_archive_sink, read_rejects
 from barsmith.streaming.sources import land_records, read_record_stream, stream_stored_records
 
@@ -90,6 +90,20 @@ def test_an_append_opens_only_its_own_partitions(spark):
     assert write_ticks(ticks_of(spark, ("EUR", early), ("JPY", late)), root) == 1
 
 
+def test_late_quotes_bring_back_only_their_own_days(spark):
+    use_utc(spark)
+    work = tempfile.mkdtemp(prefix="late-")
+    early, late = date(2024, 1, 5), date(2024, 1, 6)
+    write_ticks(ticks_of(spark, ("EUR", early), ("JPY", early), ("EUR", late), ("JPY", late)), f"{work}/ticks")
+    every = spark.createDataFrame([(ticker, day) for ticker in ("EUR", "JPY") for day in (early, late)], "ticker string, date date")
+    refresh_bars(every, f"{work}/ticks", f"{work}/bars")
+    write_ticks(ticks_of(spark, ("EUR", early), ("JPY", late), first=10), f"{work}/ticks")
+    damage(f"{work}/ticks/ticker=EUR/date={late}")
+    refresh_bars(every.where(f"(ticker = 'EUR') = (date = '{early}')"), f"{work}/ticks", f"{work}/bars")
+    closing = {(r.ticker, r.date): float(r.close_bid) for r in read_stored_bars(spark, f"{work}/bars").collect()}
+    assert closing == {("EUR", early): 1.0, ("JPY", early): 2.0, ("EUR", late): 3.0, ("JPY", late): 2.0}
+
+
 def test_small_batches_leave_few_files(spark, monkeypatch):
     use_utc(spark)
     root = f"{tempfile.mkdtemp(prefix='buffered-')}/ticks"
