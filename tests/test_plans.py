@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from barsmith.operators.records import classify_records
 from barsmith.plans import table_queries as TQ
+from barsmith.schemas import RECORDS
 from tests.conftest import tables_dir
 
 
@@ -18,6 +22,13 @@ def test_daily_bars_is_one_hash_aggregation_over_one_parse(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_filters_on_verdicts_do_not_work_them_out_again(spark, tmp_path):
+    spark.createDataFrame([(1, "EUR_USD", "{}", None)], RECORDS).write.parquet(f"{tmp_path}/records")
+    verdicts = classify_records(spark.read.schema(RECORDS).parquet(f"{tmp_path}/records"))
+    timely = verdicts.where(F.col("reason").isNull()).where(F.col("minute_ts") <= F.col("arrived_at"))
+    assert plan_of(timely).count("^USD_") == plan_of(verdicts).count("^USD_") > 0
+
+
 def test_rollup_uses_hash_aggregation(spark):
     plan = plan_of(TQ.rollup_all_days.__globals__["B"].daily_bars(
         TQ.read_ticks_csv(spark, tables_dir("sf0.01")), tie_break="price"))
